@@ -16,12 +16,13 @@ REQUIRED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "caselens") -> SparkSession:
+                  app_name: str = "caselens", driver_memory: str = "8g") -> SparkSession:
     """A session for local runs and tests: AQE on, UI off, UTC clock."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
