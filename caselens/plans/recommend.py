@@ -351,3 +351,145 @@ def export_results_json(spark: SparkSession, folder: str, out: str | None = None
     docs = result_documents(Recommender(spark, folder))
     docs.write.mode("overwrite").json(path)
     return spark.read.schema("request_id bigint, document string").json(path)
+
+
+# --- reference SQL (DuckDB) for the reply, roster and ranking jobs ---------------------
+
+# Unicode White_Space characters, as in ``caselens.functions.text``.
+_WS = (r"[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}"
+       r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+
+
+def _strip_sql(x: str) -> str:
+    return "regexp_replace(" + x + ", '^" + _WS + "+|" + _WS + "+$', '', 'g')"
+
+
+_LATEST_CTE = f"""
+latest AS (
+  SELECT request_id, step, arg_max(reply_id, (received_at, reply_id)) AS reply_id,
+         arg_max(body, (received_at, reply_id)) AS body
+  FROM model_replies GROUP BY request_id, step),
+content AS (
+  SELECT request_id, step, reply_id,
+         CASE WHEN json_valid(body) THEN
+           CASE WHEN json_type(body, '$.choices[0].message.content') = 'VARCHAR' THEN
+             {_strip_sql("json_extract_string(body, '$.choices[0].message.content')")}
+           END END AS content
+  FROM latest),
+fenced AS (
+  SELECT request_id, step, content,
+         CASE WHEN strpos(content, chr(10)) > 0 THEN substr(content, strpos(content, chr(10)) + 1)
+              ELSE substr(content, 4) END AS inner_text
+  FROM content),
+cleaned AS (
+  SELECT request_id, step,
+         CASE WHEN starts_with(content, '```') THEN
+           {_strip_sql("CASE WHEN ends_with(inner_text, '```') THEN left(inner_text, length(inner_text) - 3) ELSE inner_text END")}
+         ELSE content END AS cleaned
+  FROM fenced),
+codes AS (
+  SELECT request_id,
+         nullif(regexp_extract(content, '(^|[^\\p{{L}}\\p{{N}}_])([A-Z]{{2}})($|[^\\p{{L}}\\p{{N}}_])', 2), '')
+           AS state_code
+  FROM content WHERE step = 'state'),
+judge_docs AS (
+  SELECT request_id, cleaned FROM cleaned
+  WHERE step = 'judges' AND json_valid(cleaned) AND json_type(cleaned) = 'ARRAY'),
+proposed AS (
+  SELECT request_id, e.key::INT AS pos, e.value ->> '$' AS name
+  FROM judge_docs, json_each(judge_docs.cleaned) e WHERE e.type = 'VARCHAR'),
+doc AS (
+  SELECT arg_max(body, (published_at, doc_id)) AS body FROM roster_docs),
+roster AS (
+  SELECT s.key AS state_code, (j.key)::INT AS pos, j.value ->> '$' AS judge
+  FROM doc, json_each(doc.body) s, json_each(s.value) j),
+candidates AS (
+  SELECT p.request_id, (row_number() OVER (PARTITION BY p.request_id ORDER BY p.pos) - 1)::INT AS pos,
+         p.name AS judge
+  FROM proposed p JOIN codes c USING (request_id)
+  WHERE EXISTS (SELECT 1 FROM roster r WHERE r.state_code = upper(c.state_code) AND r.judge = p.name)),
+pmf AS (
+  SELECT request_id, judge, min(pos)::INT AS first_pos,
+         (sum(count(*)) OVER (PARTITION BY request_id))::BIGINT AS n
+  FROM candidates GROUP BY request_id, judge),
+scores AS (SELECT DISTINCT judge, attorney, score FROM attorney_scores),
+ranking AS (
+  SELECT request_id, attorney, sum(score)::BIGINT AS total, max(n) AS n,
+         (row_number() OVER (PARTITION BY request_id ORDER BY sum(score) DESC, attorney))::INT AS rank
+  FROM pmf JOIN scores USING (judge) GROUP BY request_id, attorney)
+"""
+
+REPLY_CONTENTS_SQL = f"WITH {_LATEST_CTE} SELECT request_id, step, reply_id, content FROM content"
+REPLY_STATE_CODES_SQL = f"WITH {_LATEST_CTE} SELECT request_id, state_code FROM codes"
+STRIP_CODE_FENCE_SQL = (f"WITH {_LATEST_CTE} SELECT request_id, step, cleaned FROM cleaned "
+                        "WHERE step IN ('judges', 'images')")
+PARSE_JUDGE_LISTS_SQL = f"WITH {_LATEST_CTE} SELECT request_id, pos, name FROM proposed"
+PARSE_IMAGE_MAPS_SQL = f"""WITH {_LATEST_CTE},
+image_docs AS (SELECT request_id, cleaned FROM cleaned
+               WHERE step = 'images' AND json_valid(cleaned) AND json_type(cleaned) = 'OBJECT'),
+pairs AS (SELECT request_id, e.key AS judge, e.id AS id,
+                 CASE WHEN e.type = 'VARCHAR' THEN e.value ->> '$' END AS image_url
+          FROM image_docs, json_each(image_docs.cleaned) e)
+SELECT request_id, judge, arg_max(image_url, id) AS image_url FROM pairs GROUP BY request_id, judge
+"""
+ROSTER_FROM_JSON_SQL = """
+SELECT d.doc_id, d.published_at, s.key AS state_code, (j.key)::INT AS pos, j.value ->> '$' AS judge
+FROM roster_docs d, json_each(d.body) s, json_each(s.value) j
+"""
+STATE_JUDGE_COUNTS_SQL = f"""WITH {_LATEST_CTE}
+SELECT s.key AS state_code, json_array_length(s.value)::BIGINT AS judge_count
+FROM doc, json_each(doc.body) s
+"""
+STATE_JUDGES_SQL = f"""WITH {_LATEST_CTE}
+SELECT c.request_id, r.pos, r.judge FROM codes c JOIN roster r ON r.state_code = upper(c.state_code)
+"""
+NORMALIZE_PROMPTS_SQL = ("SELECT request_id, coalesce(" + _strip_sql("prompt")
+                         + ", '') AS prompt_clean FROM requests")
+FILTER_VALID_REQUESTS_SQL = "SELECT * FROM requests WHERE length(prompt) > 0"
+VALIDATE_CANDIDATES_SQL = f"WITH {_LATEST_CTE} SELECT request_id, pos, judge FROM candidates"
+UNIFORM_PMF_SQL = f"WITH {_LATEST_CTE} SELECT request_id, judge, first_pos, 1.0 / n AS prob FROM pmf"
+WEIGHTED_RANKING_SQL = (f"WITH {_LATEST_CTE} SELECT request_id, attorney, total / n AS score, rank "
+                        "FROM ranking")
+TOP_ATTORNEYS_SQL = (f"WITH {_LATEST_CTE} SELECT request_id, rank, attorney, total / n AS score "
+                     "FROM ranking WHERE rank <= 5")
+RECOMMEND_ATTORNEYS_SQL = (f"WITH {_LATEST_CTE} SELECT request_id, rank, attorney, total / n AS score "
+                           "FROM ranking WHERE rank <= 5 AND request_id IN "
+                           "(SELECT request_id FROM requests WHERE length(prompt) > 0)")
+JUDGE_COUNTS_SQL = f"""WITH {_LATEST_CTE}
+SELECT r.request_id, count(c.judge)::BIGINT AS judge_count
+FROM requests r LEFT JOIN candidates c USING (request_id) GROUP BY r.request_id
+"""
+_WINNER_CTE = f"""{_LATEST_CTE},
+winner_scores AS (
+  SELECT p.request_id, p.judge, p.first_pos, w.attorney, coalesce(s.score, 0)::INT AS score
+  FROM pmf p JOIN (SELECT request_id, attorney FROM ranking WHERE rank = 1) w USING (request_id)
+  LEFT JOIN scores s ON s.judge = p.judge AND s.attorney = w.attorney)
+"""
+WINNER_SCORES_BY_JUDGE_SQL = (f"WITH {_WINNER_CTE} SELECT request_id, judge, first_pos, attorney, "
+                              "score FROM winner_scores")
+STRONGEST_JUDGE_SQL = f"""WITH {_WINNER_CTE}
+SELECT request_id, attorney, judge, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY score DESC, first_pos) AS k
+  FROM winner_scores) WHERE k = 1
+"""
+JOIN_NAMES_SQL = f"""WITH {_LATEST_CTE},
+names AS (SELECT request_id, list(judge ORDER BY pos) AS l FROM candidates GROUP BY request_id)
+SELECT r.request_id,
+       CASE WHEN l IS NULL THEN ''
+            WHEN len(l) = 1 THEN l[1]
+            ELSE array_to_string(l[1:len(l) - 1], ', ') || ', and ' || l[len(l)] END AS names_text
+FROM requests r LEFT JOIN names USING (request_id)
+"""
+ENRICH_IMAGES_SQL = f"""WITH {_LATEST_CTE}
+SELECT p.request_id, p.judge, i.image_url FROM pmf p LEFT JOIN judge_images i USING (judge)
+"""
+ENRICH_IMAGES_FROM_REPLIES_SQL = f"""WITH {_LATEST_CTE},
+image_docs AS (SELECT request_id, cleaned FROM cleaned
+               WHERE step = 'images' AND json_valid(cleaned) AND json_type(cleaned) = 'OBJECT'),
+pairs AS (SELECT request_id, e.key AS judge, e.id AS id,
+                 CASE WHEN e.type = 'VARCHAR' THEN e.value ->> '$' END AS image_url
+          FROM image_docs, json_each(image_docs.cleaned) e),
+maps AS (SELECT request_id, judge, arg_max(image_url, id) AS image_url FROM pairs
+         GROUP BY request_id, judge)
+SELECT p.request_id, p.judge, m.image_url FROM pmf p LEFT JOIN maps m USING (request_id, judge)
+"""
