@@ -1,21 +1,44 @@
 """Number formats used in reports."""
 
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Sent with the task so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _col(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
 
-def thousands(col: str | Column) -> Column:
+def thousands(col) -> Column:
     """Whole number with a comma between groups of three digits."""
-    return F.format_number(F.col(col) if isinstance(col, str) else col, 0)
+    return F.format_number(_col(col), 0)
+
+
+def _four_decimals_batch(values: pd.Series) -> pd.Series:
+    # Python rounds the exact binary value of each double, ties to even.
+    return values.map(lambda v: None if pd.isna(v) else f"{v:.4f}")
+
+
+def four_decimals(col) -> Column:
+    """Exactly four decimals, rounded from the stored double's exact value.
 
+    Java's decimal formatters round the shortest decimal form of a double,
+    which turns values just above a tie (the double nearest 0.00005) into
+    ties; an Arrow-batched pandas function formats from the exact value.
+    """
+    return F.pandas_udf(_four_decimals_batch, "string")(_col(col))
 
-def four_decimals(col: str | Column) -> Column:
-    """Exactly four decimals, rounded half to even from the exact double value
-    (the pattern form of ``format_number`` uses Java's HALF_EVEN formatter)."""
-    value = F.col(col) if isinstance(col, str) else col
-    return F.call_function("format_number", value, F.lit("0.0000"))
 
+def whole_half_even(col) -> Column:
+    """Round to a whole number, exact ties to even, as a long.
 
-def whole_half_even(col: str | Column) -> Column:
-    """Round to a whole number, exact ties to even, as a long."""
-    return F.bround(F.col(col) if isinstance(col, str) else col, 0).cast("bigint")
+    A double whose shortest form ends in .5 is exactly that value, so
+    ``bround`` sees the true ties here.
+    """
+    return F.bround(_col(col), 0).cast("bigint")
