@@ -1,10 +1,9 @@
 """Strict reading of JSON text stored in string columns.
 
-``try_parse_json`` rejects malformed text, single quotes, comments inside a
-value and non-standard numbers, but it stops after the first complete value
-and so accepts text that follows it.  ``json_container`` adds the missing
-check: the first top-level array or object must end at the last character.
-Repeated object keys keep their last value when the session sets
+``try_parse_json`` rejects malformed text, single quotes, comments and
+non-standard numbers, but it stops after the first complete value and so
+accepts text that follows it; ``with_json`` closes that gap.  Repeated
+object keys keep their last value when the session sets
 ``spark.sql.variant.allowDuplicateKeys`` (see ``caselens.session``).
 """
 
@@ -15,50 +14,22 @@ from pyspark.sql import functions as F
 
 from caselens.functions.text import strip_space
 
-# A JSON string literal, escapes included.
-_STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
-_JSON_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
 
 
-def _ends_once(text: Column) -> Column:
-    """True when the text's first bracketed value closes at its last character.
-
-    String literals are blanked first so that brackets inside them do not
-    count; then one left-to-right pass tracks the bracket depth.
-    """
-    bare = F.regexp_replace(F.regexp_replace(text, _STRING_LITERAL, '""'), _JSON_SPACE, "")
-    chars = F.split(bare, "")
-    start = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("closed"),
-                     F.lit(False).alias("extra"))
-
-    def step(acc, ch):
-        opens = ch.isin("[", "{")
-        shuts = ch.isin("]", "}")
-        depth = acc["depth"] + F.when(opens, 1).when(shuts, -1).otherwise(0)
-        return F.struct(
-            F.when(acc["closed"], acc["depth"]).otherwise(depth).alias("depth"),
-            (acc["closed"] | (shuts & (depth == 0))).alias("closed"),
-            (acc["extra"] | acc["closed"]).alias("extra"),
-        )
-
-    state = F.aggregate(chars, start, step)
-    return state["closed"] & ~state["extra"]
-
-
-def json_container(c) -> Column:
-    """The text parsed as a VARIANT when it is exactly one JSON array or
-    object (surrounding white space allowed), else NULL.
+def with_json(df: DataFrame, source: str, out: str) -> DataFrame:
+    """Add ``out``: ``source`` parsed as a VARIANT when it is exactly one
+    JSON document (surrounding white space allowed), else NULL.
 
-    ``c`` should be a plain column reference: the text is read three times.
+    The text is parsed inside a one-element array, ``[`` + text + ``]``:
+    trailing text, a comment or a second value then either breaks the parse
+    or makes a second element, so one parse decides both questions.
     """
-    text = F.col(c) if isinstance(c, str) else c
-    first = F.substring(F.regexp_replace(text, _JSON_SPACE, ""), 1, 1)
-    return F.when(first.isin("[", "{") & _ends_once(text), F.try_parse_json(text))
-
-
-def with_json(df: DataFrame, source: str, out: str) -> DataFrame:
-    """Add ``out``: ``source`` parsed by ``json_container``."""
-    return df.withColumn(out, json_container(source))
+    wrapped = f"_{out}_wrapped"
+    staged = df.withColumn(wrapped, F.try_parse_json(F.concat(F.lit("["), F.col(source),
+                                                              F.lit("]"))))
+    single = F.size(F.try_variant_get(F.col(wrapped), "$", "array<variant>")) == 1
+    return staged.withColumn(
+        out, F.when(single, F.try_variant_get(F.col(wrapped), "$[0]", "variant"))).drop(wrapped)
 
 
 def with_variant_string(df: DataFrame, source: str, path: str, out: str) -> DataFrame:
