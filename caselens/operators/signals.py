@@ -62,12 +62,14 @@ def endpoint_batch(frames: DataFrame, max_frames: int = MAX_FRAMES,
     ``ended`` is ``silence`` for that stop, ``cap`` when the frame limit came
     first, ``input`` when the frames ran out.
     """
-    energy = frame_energy(frames)
+    last_frame = CALIBRATION_FRAMES + max_frames - 1
+    # Frames past the cap never matter, so a long capture's window stays
+    # bounded by the cap; the filter is pushed into the scan.
+    energy = frame_energy(frames.filter(F.col("frame_no") <= last_frame))
     stream = Window.partitionBy("stream_id")
     calib = F.col("frame_no") < CALIBRATION_FRAMES
     ambient = F.sqrt(F.sum(F.when(calib, F.col("sumsq"))).over(stream)
                      / F.sum(F.when(calib, F.col("n"))).over(stream))
-    last_frame = CALIBRATION_FRAMES + max_frames - 1
     in_rec = (F.col("frame_no") >= CALIBRATION_FRAMES) & (F.col("frame_no") <= last_frame)
     staged = (energy.withColumn("threshold", _threshold(ambient))
               .withColumn("loud", in_rec & (F.col("rms") > F.col("threshold"))))
