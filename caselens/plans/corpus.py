@@ -19,7 +19,7 @@ from caselens.functions.predicates import (all_present, at_least, conjunction,
 from caselens.operators import cohorts, distributions, profile
 from caselens.session import new_run_folder, work_folder
 from caselens.sources import schemas
-from caselens.sources.sinks import is_complete, write_parquet
+from caselens.sources.sinks import reuse_or_build, write_parquet
 from caselens.sources.tables import (read_recursive, read_table, read_tolerant,
                                      table_path)
 
@@ -78,15 +78,9 @@ SELECT (SELECT count(*) FROM cases)::BIGINT AS all_rows,
 
 
 def _stage(spark: SparkSession, path: str, build) -> DataFrame:
-    """Reuse a stage whose ``_SUCCESS`` marker exists; otherwise (re)build it.
-
-    A folder left without the marker by a stopped run is overwritten.
-    """
-    if is_complete(spark, path):
-        log.info("reusing stage %s", path)
-    else:
-        write_parquet(build(), path)
-    return spark.read.parquet(path)
+    """Reuse a completed stage; otherwise build it in a fresh attempt folder
+    (an attempt left incomplete by a stop is ignored, never overwritten)."""
+    return reuse_or_build(spark, path, build)
 
 
 def staged_federal_summary(spark: SparkSession, folder: str,

@@ -349,7 +349,7 @@ def export_results_json(spark: SparkSession, folder: str, out: str | None = None
     """Write the result documents as JSON lines to a folder; read them back."""
     path = out or new_run_folder(spark, "result_documents")
     docs = result_documents(Recommender(spark, folder))
-    docs.write.mode("overwrite").json(path)
+    docs.write.mode("errorifexists").json(path)
     return spark.read.schema("request_id bigint, document string").json(path)
 
 

@@ -11,11 +11,12 @@ log = logging.getLogger(__name__)
 
 
 def write_parquet(df: DataFrame, path: str, compression: str | None = None,
-                  mode: str = "overwrite") -> int:
-    """Write ``df`` to a Parquet folder and return the number of rows written.
+                  mode: str = "errorifexists") -> int:
+    """Write ``df`` to a new Parquet folder and return the rows written.
 
     The count is observed while writing, so it costs no second pass.  An
-    empty input still leaves a readable folder with the schema.
+    empty input still leaves a readable folder with the schema.  An existing
+    folder is never replaced.
     """
     obs = Observation("written")
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode)
@@ -43,3 +44,30 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Sub-folders of ``path`` (none when it does not exist)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(st.getPath().toString()) for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def reuse_or_build(spark: SparkSession, root: str, build) -> DataFrame:
+    """A stored table under ``root``, built at most once.
+
+    Each build goes to a new ``attempt-*`` folder; the first attempt that
+    completed (has ``_SUCCESS``) is reused.  An attempt left incomplete by a
+    stop is ignored and a fresh one is written, so nothing is overwritten.
+    """
+    done = [p for p in list_folders(spark, root)
+            if p.rsplit("/", 1)[-1].startswith("attempt-") and is_complete(spark, p)]
+    if done:
+        log.info("reusing %s", done[0])
+        return spark.read.parquet(done[0])
+    import time
+    import uuid
+    path = f"{root.rstrip('/')}/attempt-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    write_parquet(build(), path)
+    return spark.read.parquet(path)
