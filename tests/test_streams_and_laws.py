@@ -109,3 +109,16 @@ def test_report_facts_are_consistent(spark, sf001):
             assert script[start:end + 1] == t
     docs = recommend.export_results_json(spark, sf001).collect()
     assert len(docs) == segs.select("request_id").distinct().count()
+
+
+def test_stages_are_reused_and_incomplete_ones_rebuilt(spark, sf001, sf01, tmp_path):
+    root = tmp_path / "stages"
+    # A stopped earlier run left an attempt without its completion marker.
+    (root / "base" / "attempt-000000000000000-broken").mkdir(parents=True)
+    first = corpus.staged_federal_summary(spark, sf001, stage_root=str(root)).first()
+    want = corpus.federal_cohort_summary(spark, sf001).first()
+    assert (first.opinion_rows, first.distinct_courts) == (want.total_rows, want.distinct_courts)
+    # A completed stage is reused as stored, even over another input.
+    again = corpus.staged_federal_summary(spark, sf01, stage_root=str(root)).first()
+    assert (again.base_rows, again.opinion_rows) == (first.base_rows, first.opinion_rows)
+    assert again.all_rows > first.all_rows
