@@ -218,7 +218,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
         a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
         return pd.DataFrame({"a": a, "b": b})
 
-    links = (narrow.join(cells, "id")
+    # Always a merge join: the plan stays the same however many documents have copies.
+    links = (narrow.join(cells.hint("merge"), "id")
              .withColumn("task", F.pmod(F.xxhash64("cell"), F.lit(tasks)))
              .groupBy("task").applyInPandas(compare, "a long, b long"))
     components = connect(links, job)
