@@ -7,8 +7,8 @@ the highest total score.  Characters that no piece covers fall back to byte
 pieces, so every text survives the round trip.
 
 No chosen piece holds a blank after its first character, so the best
-segmentation of a text is made of those of its words.  Each distinct word is
-searched once per task and then looked up.
+segmentation of a text is made of those of its words.  Most words are searched
+once per worker process and then looked up.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import ahocorasick
@@ -32,17 +32,17 @@ from caselens.sources.tables import read_table
 BLANK = "▁"
 #: Pieces of several blanks have this score or less: they are never the best.
 NEVER = -1e6
-#: Distinct words a task remembers before it starts anew.
-REMEMBERED = 500_000
+#: Distinct words that a worker remembers; frequent ones come early.
+REMEMBERED = 300_000
 
 
 class Vocabulary(NamedTuple):
     """Pieces that may be chosen, with their score and id; ``data`` has the
     bytes that each id stands for, ``byte_ids`` the id of each single byte."""
 
-    pieces: list[tuple[str, float, int]]
-    data: list[bytes]
-    byte_ids: list[int]
+    pieces: tuple[tuple[str, float, int], ...]
+    data: tuple[bytes, ...]
+    byte_ids: tuple[int, ...]
 
 
 def load_vocabulary(path: str) -> Vocabulary:
@@ -64,7 +64,7 @@ def load_vocabulary(path: str) -> Vocabulary:
             elif model.get_score(i) > NEVER:
                 raise ValueError(f"piece {piece!r} spans words")
             data.append(piece.replace(BLANK, " ").encode())
-    return Vocabulary(pieces, data, byte_ids)
+    return Vocabulary(tuple(pieces), tuple(data), tuple(byte_ids))
 
 
 class Encoder(dict):
@@ -112,9 +112,8 @@ class Encoder(dict):
         for k, part in enumerate(self.odd.split(word)):
             ids.extend([self.byte_ids[b] for b in part.encode()] if k % 2 else
                        self.search(part if k else BLANK + part))
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = ids
+        if len(self) < REMEMBERED:
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
@@ -127,31 +126,47 @@ class Encoder(dict):
         return np.frombuffer(ids, dtype=np.int32)
 
 
+@lru_cache(maxsize=1)
+def encoder(vocabulary: Vocabulary) -> Encoder:
+    """The worker's encoder, kept from task to task."""
+    return Encoder(vocabulary)
+
+
+def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:
+    """The text of piece ids.  Bytes that are no valid text become replacement
+    characters."""
+    data = b"".join(map(vocabulary.data.__getitem__, ids.tolist()))
+    return data.decode(errors="replace").removeprefix(" ")
+
+
 def encode_text(text: Column, vocabulary: Vocabulary) -> Column:
-    """The piece ids of a text; null for null."""
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(vocabulary)
-        for texts in batches:
-            yield texts.map(encoder.encode, na_action="ignore")
+    """``ids`` of a text and whether decoding them gives it back (``exact``);
+    both null for null."""
+    @F.pandas_udf(T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())),
+                                T.StructField("exact", T.BooleanType())]))
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        ids = texts.map(encoder(vocabulary).encode, na_action="ignore")
+        exact = [None if text is None else decode(row, vocabulary) == text
+                 for text, row in zip(texts, ids)]
+        return pd.DataFrame({"ids": ids, "exact": pd.Series(exact, dtype=object)})
     return encode(text)
 
 
 def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The text of piece ids; null for null.  Bytes that are no valid text
-    become replacement characters."""
+    """The text of piece ids; null for null."""
     @F.pandas_udf(T.StringType())
-    def decode(rows: pd.Series) -> pd.Series:
-        data = vocabulary.data.__getitem__
-        return rows.map(lambda row: b"".join(map(data, row.tolist()))
-                        .decode(errors="replace").removeprefix(" "), na_action="ignore")
-    return decode(ids)
+    def texts(rows: pd.Series) -> pd.Series:
+        return rows.map(lambda row: decode(row, vocabulary), na_action="ignore")
+    return texts(ids)
 
 
 def encode_documents(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``ids`` and ``n_tokens`` (0 for null) in place of the text."""
-    encoded = docs.withColumn("ids", encode_text(F.col(text), load_vocabulary(model)))
-    return encoded.withColumn("n_tokens", F.coalesce(F.size("ids"), F.lit(0))).drop(text)
+    """``docs`` with ``n_tokens`` (0 for null), ``ids`` and ``exact`` in place
+    of the text."""
+    encoded = docs.withColumn("_encoded", encode_text(F.col(text), load_vocabulary(model)))
+    return (encoded.withColumns({"n_tokens": F.coalesce(F.size("_encoded.ids"), F.lit(0)),
+                                 "ids": F.col("_encoded.ids"), "exact": F.col("_encoded.exact")})
+            .drop("_encoded", text))
 
 
 def default_model() -> str:
@@ -160,9 +175,5 @@ def default_model() -> str:
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, and whether decoding gives back its text."""
-    vocabulary = load_vocabulary(default_model())
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    ids = docs.withColumn("ids", encode_text(F.col("text"), vocabulary))
-    return ids.select("doc_id", F.coalesce(F.size("ids"), F.lit(0)).alias("n_tokens"), "ids",
-                      decode_ids(F.col("ids"), vocabulary).eqNullSafe(F.col("text"))
-                      .alias("round_trip"))
+    return encode_documents(docs, default_model())
