@@ -33,7 +33,9 @@ BLANK = "▁"
 #: Pieces of several blanks have this score or less: they are never the best.
 NEVER = -1e6
 #: Distinct words that a worker remembers; frequent ones come early.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
+#: Documents that a worker holds at once, with their ids.
+BATCH = 500
 
 
 class Vocabulary(NamedTuple):
@@ -162,7 +164,11 @@ def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
 
 def encode_documents(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     """``docs`` with ``n_tokens`` (0 for null), ``ids`` and ``exact`` in place
-    of the text."""
+    of the text.  The session's Arrow batches are cut to ``BATCH`` rows, since
+    texts are long and have many ids."""
+    batches = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(docs.sparkSession.conf.get(batches)) <= BATCH:
+        docs.sparkSession.conf.set(batches, str(BATCH))
     encoded = docs.withColumn("_encoded", encode_text(F.col(text), load_vocabulary(model)))
     return (encoded.withColumns({"n_tokens": F.coalesce(F.size("_encoded.ids"), F.lit(0)),
                                  "ids": F.col("_encoded.ids"), "exact": F.col("_encoded.exact")})
