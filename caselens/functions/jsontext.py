@@ -22,12 +22,15 @@ def with_json(df: DataFrame, source: str, out: str) -> DataFrame:
 
     The text is parsed inside a one-element array, ``[`` + text + ``]``:
     trailing text, a comment or a second value then either breaks the parse
-    or makes a second element, so one parse decides both questions.
+    or makes a second element.  Only a surplus ``]`` could close the array
+    early and hide what follows, and it can't also close the object of the
+    second parse.
     """
     wrapped = f"_{out}_wrapped"
     staged = df.withColumn(wrapped, F.try_parse_json(F.concat(F.lit("["), F.col(source),
                                                               F.lit("]"))))
-    single = F.size(F.try_variant_get(F.col(wrapped), "$", "array<variant>")) == 1
+    single = ((F.size(F.try_variant_get(F.col(wrapped), "$", "array<variant>")) == 1)
+              & F.try_parse_json(F.concat(F.lit('{"v":'), F.col(source), F.lit("}"))).isNotNull())
     return staged.withColumn(
         out, F.when(single, F.try_variant_get(F.col(wrapped), "$[0]", "variant"))).drop(wrapped)
 

@@ -80,3 +80,12 @@ def scanned_and_matched(df: DataFrame, predicate: Column) -> DataFrame:
         F.count(F.lit(1)).alias("scanned_rows"),
         F.count_if(predicate).alias("matched_rows"),
     )
+
+
+def count_questions(cases: DataFrame, questions: dict[int, list]) -> DataFrame:
+    """One row per question with the rows ``scanned`` and those that meet all
+    of its conditions (``matched``); every question shares one scan."""
+    matched = [F.struct(F.lit(q).alias("question"), F.count(F.lit(1)).alias("scanned"),
+                        F.count_if(conjunction(conditions)).alias("matched"))
+               for q, conditions in questions.items()]
+    return cases.agg(F.array(*matched).alias("answers")).select(F.inline("answers"))

@@ -50,23 +50,20 @@ def ranked_slice(distribution: DataFrame, jurisdiction) -> DataFrame:
                        "judges", "n", "prob")
 
 
-def approx_judge_distribution(cases: DataFrame, rows_per_jurisdiction: int = 200_000,
-                              min_prob: float = 0.005, seed: int = 17) -> DataFrame:
-    """Heavy-hitter judge probabilities from a stratified row sample.
-
-    Each jurisdiction is sampled down to about ``rows_per_jurisdiction`` rows
-    (small ones are kept whole), pairs are counted in the sample and scaled by
-    the sampled jurisdiction size.  At 200,000 rows the standard error of a
-    probability of 0.01 is about 2% of its value.  Pairs estimated below
-    ``min_prob`` are left out, which keeps the result to the frequent judges.
-    The fractions table has one entry per jurisdiction, so it stays tiny.
+def approx_judge_distribution(cases: DataFrame, tracked: int = 16_384,
+                              min_prob: float = 0.005) -> DataFrame:
+    """Probabilities of the frequent judges from one pass over the corpus.
+
+    A frequent-items sketch per jurisdiction keeps about ``tracked`` judges
+    values, so a hot jurisdiction costs one sketch per partition.  Its counts
+    are off by a few rows in ``tracked`` at most; pairs estimated below
+    ``min_prob`` are left out, since they may be noise.  NULL is a value.
     """
-    keyed = cases.select(*KEYS).withColumn(
-        "_j", F.coalesce(F.col("court_jurisdiction"), F.lit("\u0000null")))
-    sizes = keyed.groupBy("_j").count().collect()
-    fractions = {r["_j"]: min(1.0, rows_per_jurisdiction / r["count"]) for r in sizes}
-    sample = keyed.sampleBy("_j", fractions, seed)
-    counts = sample.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
-    return (with_totals(counts)
-            .filter(F.col("prob") >= min_prob)
-            .select(*KEYS, "prob"))
+    most = int(1 / min_prob)
+    sketched = cases.groupBy("court_jurisdiction").agg(
+        F.expr(f"approx_top_k(judges, {most}, {tracked})").alias("top"),
+        F.count(F.lit(1)).alias("total"))
+    return (sketched.select("court_jurisdiction", "total", F.explode("top").alias("t"))
+            .select("court_jurisdiction", F.col("t.item").alias("judges"),
+                    (F.col("t.count") / F.col("total")).alias("prob"))
+            .filter(F.col("prob") >= min_prob))

@@ -418,3 +418,41 @@ def format_measures(spark: SparkSession, folder: str) -> DataFrame:
     dist = distributions.judge_distribution(_cases(spark, folder))
     return dist.select("court_jurisdiction", "judges",
                        thousands("n").alias("n_text"), four_decimals("prob").alias("prob_text"))
+
+
+ADHOC_FILTER_COUNTS_SQL = """
+WITH m AS (
+  SELECT *, len(list_filter(opinions, lambda o: o.opinion_text IS NOT NULL)) > 0 AS has_text FROM cases)
+SELECT unnest([1, 2, 3, 4, 5, 6, 7])::INTEGER AS question, count(*)::BIGINT AS scanned,
+       unnest([count(*),
+         count(*) FILTER (court_type = 'FD'),
+         count(*) FILTER (court_type = 'FD' AND court_jurisdiction = 'USA, Federal'),
+         count(attorneys),
+         count(*) FILTER (date_filed >= DATE '2001-01-01'),
+         count(*) FILTER (has_text),
+         count(*) FILTER (court_type = 'ST' AND attorneys IS NOT NULL AND judges IS NOT NULL
+                          AND court_short_name IS NOT NULL AND court_full_name IS NOT NULL
+                          AND date_filed >= DATE '2001-01-01' AND has_text)])::BIGINT AS matched
+FROM m
+"""
+
+
+def count_questions() -> dict[int, list]:
+    """The conditions of each counting question; all of them must hold."""
+    return {
+        1: [],
+        2: [equals("court_type", "FD")],
+        3: [equals("court_type", "FD"), equals("court_jurisdiction", "USA, Federal")],
+        4: [all_present("attorneys")],
+        5: [at_least("date_filed", "2001-01-01")],
+        6: [has_opinion_text()],
+        7: [equals("court_type", "ST"),
+            all_present("attorneys", "judges", "court_short_name", "court_full_name"),
+            at_least("date_filed", "2001-01-01"), has_opinion_text()],
+    }
+
+
+def adhoc_filter_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows scanned and matched for several sets of run-time filters, all
+    counted in one pass over the corpus."""
+    return cohorts.count_questions(_cases(spark, folder), count_questions())

@@ -49,9 +49,9 @@ def read_tolerant(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Watch ``folder`` for files named like ``<table>*.parquet`` as a stream."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """Watch a table as a stream, stored as files ``<table>*.parquet`` or as
+    folders of that name with part files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")

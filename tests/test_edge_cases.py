@@ -207,3 +207,11 @@ def test_endpoint_by_time(spark):
                                      "samples array<smallint>")
     row = signals.endpoint_by_time(df).first()
     assert (row.first_loud, row.stop_frame) == (0, 3)
+
+
+def test_json_followed_by_text_is_rejected(spark):
+    # Replies with a surplus bracket or more text, made up for the test.
+    rows = ['["A"]', '["A"]]', '["A"]] text', '{"a": 1}] text', '{"a": 1}', '["A"] ', '{"a": 1}}']
+    got = jsontext.with_json(spark.createDataFrame([(r,) for r in rows], "s string"), "s", "v")
+    assert [r[0] for r in got.selectExpr("v is not null").collect()] == [
+        True, False, False, False, True, True, False]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caselens.plans import corpus, recommend, signals
+from caselens.streaming import common
 from caselens.streaming import corpus as cs
 from caselens.streaming import endpoint as es
 from caselens.streaming import requests as rs
@@ -29,6 +30,23 @@ def test_stream_equals_batch_and_restarts_cleanly(spark, sf001, tmp_path, stream
     assert spark_rows(stream(spark, sf001, root=root)) == first
 
 
+def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
+    folder = str(tmp_path / "tables")
+    cases = spark.read.parquet(os.path.join(sf001, "cases.parquet"))
+    cases.repartition(2).write.parquet(f"{folder}/cases.parquet")
+    got = spark_rows(cs.cohort_summary_stream(spark, folder, root=str(tmp_path / "stream")))
+    assert got == spark_rows(corpus.federal_cohort_summary(spark, folder))
+    assert got[0][0] > 0
+
+
+def test_unfinished_epoch_attempts_are_passed_over(spark, tmp_path):
+    path = tmp_path / "epochs"
+    spark.range(3).write.parquet(f"{path}/epoch=0/attempt=1")
+    os.remove(f"{path}/epoch=0/attempt=1/_SUCCESS")
+    spark.range(10).write.parquet(f"{path}/epoch=0/attempt=2")
+    assert common.read_epochs(spark, str(path), "id long").count() == 10
+
+
 def test_approximate_summary_and_cardinality(spark, sf01):
     exact = corpus.federal_cohort_summary(spark, sf01).first()
     approx = corpus.approx_corpus_summary(spark, sf01).first()
