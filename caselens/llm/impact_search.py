@@ -19,9 +19,11 @@ from caselens.llm.neighbours import top_ranks, usable
 from caselens.sources.tables import read_table
 
 #: Vectors in an index and queries that read it in one go.
-BLOCK, QUERIES = 8192, 512
+BLOCK, QUERIES = 32_768, 256
 #: Steps by which the impact falls, and possible members that end the reading.
-LEVELS, FEW = 12, 64
+LEVELS, FEW = 5, 64
+#: A running total holds the score below this bit and the postings read above it.
+READ = 44
 
 
 class ImpactIndex:
@@ -48,16 +50,17 @@ class ImpactIndex:
             impact = self.values[d, turn] * query[d]
             lists.append((self.order[d, turn], impact - impact[0]))
         highest = max((int(impact[-1]) for _, impact in lists), default=0)
-        score, unread = np.zeros(n, np.int64), np.full(n, len(lists), np.int64)
+        if highest * len(lists) >= 1 << READ:
+            return np.arange(n)
+        total = np.zeros(n, np.int64)
         ends = [n] * len(lists)
         for level in range(LEVELS - 1, -1, -1):
             limit = highest * level // LEVELS
             for j, (rows, impact) in enumerate(lists):
                 start = int(np.searchsorted(impact[:ends[j]], limit, side="right"))
-                segment = rows[start:ends[j]]
-                score[segment] += impact[start:ends[j]]
-                unread[segment] -= 1
+                total[rows[start:ends[j]]] += impact[start:ends[j]] + (1 << READ)
                 ends[j] = start
+            score, unread = total & (1 << READ) - 1, len(lists) - (total >> READ)
             # Each unread posting adds the current limit at most.
             members = np.flatnonzero(score + unread * limit >= np.partition(score, n - k)[n - k])
             if len(members) <= FEW:
