@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caselens.sources.sinks import stored
+
 KEYS = ("court_jurisdiction", "judges")
+#: Parts over which the pairs of one jurisdiction are spread in a join.
+SPREAD = 64
 
 
 def judge_case_counts(cases: DataFrame) -> DataFrame:
@@ -16,15 +20,15 @@ def judge_case_counts(cases: DataFrame) -> DataFrame:
 def with_totals(counts: DataFrame) -> DataFrame:
     """Add the jurisdiction total and ``prob = n / total`` to pair counts.
 
-    Totals come from a second, tiny aggregation joined back on the
-    jurisdiction (null-safe), rather than a window over the jurisdiction:
-    one jurisdiction holds most rows, and a window would put all of its
-    pairs in one task.
+    One jurisdiction holds most rows, so its pairs must not meet in one task.
+    Totals come from a second, tiny aggregation, with one copy for each of
+    ``SPREAD`` parts; a pair joins the copy of its own part.
     """
-    totals = (counts.groupBy("court_jurisdiction")
+    totals = (counts.groupBy(F.col("court_jurisdiction").alias("_j"))
               .agg(F.sum("n").cast("bigint").alias("total"))
-              .withColumnRenamed("court_jurisdiction", "_j"))
-    joined = counts.join(totals, counts["court_jurisdiction"].eqNullSafe(totals["_j"]))
+              .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
+    joined = counts.join(totals, F.col("court_jurisdiction").eqNullSafe(F.col("_j"))
+                         & (F.pmod(F.hash("judges"), F.lit(SPREAD)) == F.col("_part")))
     return joined.select(*KEYS, "n", "total",
                          (F.col("n") / F.col("total")).alias("prob"))
 
@@ -38,16 +42,25 @@ def distinct_jurisdictions(cases: DataFrame) -> DataFrame:
     return cases.select("court_jurisdiction").distinct()
 
 
-def ranked_slice(distribution: DataFrame, jurisdiction) -> DataFrame:
+def ranked(distribution: DataFrame) -> DataFrame:
     """One jurisdiction's pairs ranked by probability (ties: judges, NULL first).
 
-    The slice is one jurisdiction's judges, already aggregated, so a single
-    ordered window over it is small.
+    Rows are sorted over many tasks by range.  A row's rank is its place within
+    its range plus the rows of all ranges before, so only one count per range
+    meets in one task.
     """
-    part = distribution.filter(F.col("court_jurisdiction").eqNullSafe(F.lit(jurisdiction)))
-    order = Window.orderBy(F.desc("prob"), F.asc_nulls_first("judges"))
-    return part.select(F.row_number().over(order).cast("int").alias("rank"),
-                       "judges", "n", "prob")
+    order = [F.desc("n"), F.asc_nulls_first("judges")]
+    placed = stored(distribution.select("judges", "n", "prob").repartitionByRange(*order)
+                    .sortWithinPartitions(*order)
+                    .withColumn("_at", F.monotonically_increasing_id()), "ranked")
+    # The id holds the partition above its lowest 33 bits and the row's place below.
+    placed = placed.withColumn("_range", F.shiftright("_at", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_range").agg(F.count("*").alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    place = F.col("_at") - F.shiftleft("_range", 33)
+    return placed.join(offsets, "_range").select(
+        (F.col("_before") + place + 1).cast("int").alias("rank"), "judges", "n", "prob")
 
 
 def approx_judge_distribution(cases: DataFrame, tracked: int = 16_384,

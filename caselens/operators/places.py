@@ -49,20 +49,18 @@ def _word_runs(prompts: DataFrame, max_words: int) -> DataFrame:
     times ``max_words``, never with the gazetteer.
     """
     low = F.lower(F.col("prompt"))
-    words = F.regexp_extract_all(low, F.lit(_WORD), 0)
-    gaps = F.regexp_extract_all(low, F.lit(_WORD_AND_GAP), 1)
-    base = prompts.select("request_id", words.alias("w"), gaps.alias("g"))
-    starts = base.select("request_id", "w", "g",
-                         F.posexplode("w").alias("pos", "_first")).drop("_first")
-    runs = F.transform(
-        F.sequence(F.lit(1), F.least(F.lit(max_words), F.size("w") - F.col("pos"))),
-        lambda k: F.struct(
-            k.alias("k"),
-            F.array_join(F.zip_with(F.slice("w", F.col("pos") + 1, k),
-                                    F.concat(F.slice("g", F.col("pos") + 1, k - 1),
-                                             F.array(F.lit(""))),
-                                    lambda a, b: F.concat(a, b)), "").alias("text")))
-    return starts.select("request_id", "pos", F.inline(runs))
+    base = prompts.select("request_id",
+                          F.regexp_extract_all(low, F.lit(_WORD), 0).alias("w"),
+                          F.regexp_extract_all(low, F.lit(_WORD_AND_GAP), 1).alias("g"))
+
+    def run(first, k: int):
+        parts = [F.get(c, first + j) for j in range(k) for c in ("w", "g")]
+        return F.struct(first.alias("pos"), F.lit(k).alias("k"), F.concat(*parts[:-1]).alias("text"))
+
+    # Built inside the row, so that only the short texts are multiplied.
+    runs = F.flatten(F.transform("w", lambda _, first: F.array(
+        *[run(first, k) for k in range(1, max_words + 1)])))
+    return base.select("request_id", F.inline(runs)).where("text is not null")
 
 
 def resolve_state(requests: DataFrame, places: DataFrame, max_words: int) -> DataFrame:

@@ -10,16 +10,14 @@ PER_JUDGE = 10
 MAX_SCORE = 1000
 
 
-def validate_candidates(proposed: DataFrame, codes: DataFrame, roster: DataFrame) -> DataFrame:
+def validate_candidates(proposed: DataFrame, roster: DataFrame) -> DataFrame:
     """Proposed names found exactly in the request's state roster.
 
-    ``proposed`` is (request_id, pos, name) and ``codes`` (request_id,
-    state_code).  Order and repeats of the proposal are kept; ``pos`` is the
+    ``proposed`` is (request_id, state_code, pos, name).  Order and repeats of the proposal are kept; ``pos`` is the
     position among the kept names.
     """
     listed = roster.select("state_code", F.col("judge").alias("name")).distinct()
-    keyed = proposed.join(codes.select("request_id", F.upper("state_code").alias("state_code")),
-                          "request_id")
+    keyed = proposed.withColumn("state_code", F.upper("state_code"))
     kept = keyed.join(listed, ["state_code", "name"], "left_semi")
     order = Window.partitionBy("request_id").orderBy("pos")
     return kept.select("request_id",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselens.functions.jsontext import with_json, with_reply_content
@@ -25,18 +25,27 @@ def latest_replies(replies: DataFrame) -> DataFrame:
                     F.col("r.body").alias("body")))
 
 
-def latest_by_request(replies: DataFrame) -> DataFrame:
-    """One row per request with the latest body of each step as columns.
+def latest_by_request(replies: DataFrame, *more: Column) -> DataFrame:
+    """One row per request with what its latest reply of each step says.
 
-    A single aggregation keyed by ``request_id`` alone, so that every later
-    step of the recommender (parsing, exploding, lookups, ranking) runs on
-    the same partitioning without another shuffle.
+    Columns: ``state`` (a struct with the ``code``; NULL without a state
+    reply), ``judges`` (position and name of each proposed judge) and
+    ``images`` (judge to portrait URL).  Replies are parsed ahead of the
+    shuffle, so response bodies never travel; columns that a job doesn't read
+    are not parsed.  ``more`` holds further aggregates of the request.
     """
+    staged = with_reply_content(replies, "body", "content")
+    staged = with_json(staged.withColumn("cleaned", strip_code_fence("content")), "cleaned", "doc")
+    text = lambda v: F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    names = F.transform(F.try_variant_get("doc", "$", "array<variant>"), lambda v, i: F.struct(
+        i.cast("int").alias("pos"), text(v).alias("name")))
+    said = staged.select("*", F.struct(first_state_code("content").alias("code")).alias("state"),
+                         F.filter(names, lambda n: n["name"].isNotNull()).alias("judges"),
+                         F.transform_values(F.try_variant_get("doc", "$", "map<string,variant>"),
+                                            lambda _, v: text(v)).alias("images"))
     order = F.struct("received_at", "reply_id")
-    aggs = [F.max_by(F.when(F.col("step") == s, F.col("body")),
-                     F.when(F.col("step") == s, order)).alias(f"{s}_body")
-            for s in STEPS]
-    return replies.groupBy("request_id").agg(*aggs)
+    latest = [F.max_by(step, F.when(F.col("step") == step, order)).alias(step) for step in STEPS]
+    return said.groupBy("request_id").agg(*latest, *more)
 
 
 def contents(latest: DataFrame) -> DataFrame:
@@ -47,40 +56,22 @@ def contents(latest: DataFrame) -> DataFrame:
 
 def state_codes(by_request: DataFrame) -> DataFrame:
     """Per request with a state reply: the first two-capital word, or NULL."""
-    staged = with_reply_content(
-        by_request.filter(F.col("state_body").isNotNull()).select("request_id", "state_body"),
-        "state_body", "content")
-    return staged.select("request_id", first_state_code("content").alias("state_code"))
-
-
-def _fenced_json(by_request: DataFrame, body: str) -> DataFrame:
-    """(request_id, doc): the reply's content, fence removed, parsed strictly."""
-    staged = with_reply_content(
-        by_request.filter(F.col(body).isNotNull()).select("request_id", body), body, "content")
-    staged = staged.withColumn("cleaned", strip_code_fence("content"))
-    return with_json(staged, "cleaned", "doc").select("request_id", "doc")
+    return by_request.filter(F.col("state").isNotNull()).select(
+        "request_id", F.col("state.code").alias("state_code"))
 
 
 def judge_lists(by_request: DataFrame) -> DataFrame:
     """Proposed names from the latest judges reply: one row per string element
-    of a valid JSON array, with its zero-based position."""
-    docs = _fenced_json(by_request, "judges_body")
-    items = F.try_variant_get("doc", "$", "array<variant>")
-    return (docs.select("request_id", F.posexplode(items).alias("pos", "item"))
-            .filter(F.schema_of_variant("item") == "STRING")
-            .select("request_id", F.col("pos").cast("int").alias("pos"),
-                    F.try_variant_get("item", "$", "string").alias("name")))
+    of a valid JSON array, with its zero-based position and the request's
+    ``state_code``."""
+    return by_request.select("request_id", F.col("state.code").alias("state_code"),
+                             F.inline("judges"))
 
 
 def image_maps(by_request: DataFrame) -> DataFrame:
     """Judge -> portrait URL pairs from the latest images reply: one row per
     distinct key of a valid JSON object, NULL unless the value is a string."""
-    docs = _fenced_json(by_request, "images_body")
-    entries = F.try_variant_get("doc", "$", "map<string,variant>")
-    return (docs.select("request_id", F.explode(entries).alias("judge", "value"))
-            .select("request_id", "judge",
-                    F.when(F.schema_of_variant("value") == "STRING",
-                           F.try_variant_get("value", "$", "string")).alias("image_url")))
+    return by_request.select("request_id", F.explode("images").alias("judge", "image_url"))
 
 
 def cleaned_fences(latest: DataFrame) -> DataFrame:

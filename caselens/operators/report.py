@@ -111,12 +111,13 @@ def report_script(facts: DataFrame) -> DataFrame:
     return facts.select("request_id", "judge_count", F.array_join(texts, " ").alias("script"))
 
 
-def timed_segments(segments: DataFrame, alignments: DataFrame) -> DataFrame:
+def timed_segments(segments: DataFrame, alignments: DataFrame, *keep: str) -> DataFrame:
     """Start and end seconds of each segment from per-character timings.
 
     Start is the time of the segment's first character, 0 past the end of
     the timings; end is the time of its last character, start + 3 past the
-    end.  Requests without timings get 0 and 3.
+    end.  Requests without timings get 0 and 3.  ``keep`` names further
+    columns of the segments to carry along.
     """
     timing = alignments.select("request_id", "starts", "ends")
     joined = segments.join(timing, "request_id", "left")
@@ -124,7 +125,7 @@ def timed_segments(segments: DataFrame, alignments: DataFrame) -> DataFrame:
     end = F.coalesce(F.get(F.col("ends"), F.col("end_char")), start + DEFAULT_SEGMENT_SECONDS)
     return joined.select("request_id", "seq", "type", "text",
                          start.cast("double").alias("start_time"),
-                         end.cast("double").alias("end_time"))
+                         end.cast("double").alias("end_time"), *keep)
 
 
 def active_segments(ticks: DataFrame, timed: DataFrame) -> DataFrame:
@@ -143,6 +144,33 @@ def active_segments(ticks: DataFrame, timed: DataFrame) -> DataFrame:
     return best.select("request_id", "t", F.col("b.seq").alias("seq"), F.col("b.type").alias("type"))
 
 
+def segment_windows(ticks: DataFrame, timed: DataFrame, alignments: DataFrame) -> DataFrame:
+    """For each distinct playback moment, the segment on screen and the seconds
+    it has left there.
+
+    Playback ends with the last timed character, after 3 seconds without
+    timings.  From then on a moment is ``finished`` and has no segment.  A
+    request's few segments are gathered into its row, so a moment meets one row.
+    """
+    ends = alignments.select("request_id", F.array_max("ends").alias("last"))
+    shows = (timed.groupBy("request_id").agg(
+        F.collect_list(F.struct("seq", "type", "start_time")).alias("segs"))
+        .join(ends, "request_id", "left")
+        .withColumn("last", F.coalesce("last", F.lit(DEFAULT_SEGMENT_SECONDS))))
+    t = F.col("t")
+    # Seen at one moment, later segments are all those that start after it.
+    active = F.array_max(F.filter("segs", lambda s: s["start_time"] <= t))
+    found = (ticks.select("request_id", "t").distinct().join(shows, "request_id", "left")
+             .withColumn("finished", F.coalesce(t >= F.col("last"), F.lit(False)))
+             .withColumn("a", F.when(~F.col("finished"), active)))
+    leaves = F.array_min(F.transform(F.filter("segs", lambda s: s["seq"] > F.col("a.seq")),
+                                     lambda s: s["start_time"]))
+    return found.select(
+        "request_id", "t", "a.seq", "a.type",
+        F.when(F.col("finished"), 0.0).when(
+            F.col("a").isNotNull(), F.least("last", leaves) - t).alias("time_left"), "finished")
+
+
 def candidate_names(requests: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each request's candidates spelled as one list with a serial comma."""
     names = candidates.groupBy("request_id").agg(

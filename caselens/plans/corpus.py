@@ -20,7 +20,7 @@ from caselens.operators import cohorts, distributions, profile
 from caselens.session import new_run_folder, work_folder
 from caselens.sources import schemas
 from caselens.sources.sinks import reuse_or_build, write_parquet
-from caselens.sources.tables import (read_recursive, read_table, read_tolerant,
+from caselens.sources.tables import (first_rows, read_recursive, read_table, read_tolerant,
                                      table_path)
 
 log = logging.getLogger(__name__)
@@ -211,10 +211,8 @@ def export_federal_subset(spark: SparkSession, folder: str, out: str | None = No
     """
     cases = _cases(spark, folder)
     if max_rows is not None:
-        cases = cases.limit(max_rows)
-        scanned = cases.count()
-    else:
-        scanned = cases.count()
+        cases = first_rows(cases, max_rows)
+    scanned = cases.count()
     out = out or new_run_folder(spark, "federal_subset")
     kept = write_parquet(cases.filter(cohorts.federal_with_opinion()), out, compression="zstd")
     log.info("federal subset: scanned %d, kept %d", scanned, kept)
@@ -396,10 +394,10 @@ def distribution_lookup(spark: SparkSession, folder: str,
     """
     cases = _cases(spark, folder).select("court_jurisdiction", "judges").filter(
         F.col("court_jurisdiction").eqNullSafe(F.lit(jurisdiction)))
-    dist = distributions.judge_distribution(cases)
-    if dist.isEmpty():
+    found = distributions.ranked(distributions.judge_distribution(cases))
+    if found.isEmpty():
         raise UnknownJurisdiction(f"no decisions for jurisdiction {jurisdiction!r}")
-    return distributions.ranked_slice(dist, jurisdiction)
+    return found
 
 
 FORMAT_MEASURES_SQL = """

@@ -5,7 +5,7 @@ stored model replies, the proposal is checked against the current roster,
 each candidate judge gets a weight, attorneys are ranked by weighted score,
 and a narrated report with timed segments is built from the result.
 
-The stored replies are first reduced to one row per request (one
+The stored replies are parsed and reduced to one row per request (one
 aggregation keyed by ``request_id``); all later steps are joins against
 small fixed lookups (roster, scores, portraits, gazetteer), which Spark
 broadcasts after checking their size, so the per-request work keeps that
@@ -25,18 +25,29 @@ from caselens.operators import replies as Q
 from caselens.operators import report as T
 from caselens.operators import roster as S
 from caselens.session import apply_required_conf, new_run_folder
-from caselens.sources.sinks import write_parquet
+from caselens.sources.sinks import stored, write_parquet
 from caselens.sources.tables import read_table
 
 
+#: Attorneys that a recommendation names.
+TOP = 5
+
+
 class Recommender:
-    """Lazily built intermediate results of one folder of tables."""
+    """Lazily built intermediate results of one folder of tables.
+
+    With ``store`` the candidates and the best attorneys of each request are
+    written once and read back.  Jobs that use them in several branches ask for
+    it, so that replies are read, parsed and shuffled once.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, admitted_only: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, admitted_only: bool = False,
+                 store: bool = False):
         apply_required_conf(spark)
         self.spark = spark
         self.folder = folder
         self.admitted_only = admitted_only
+        self.store = store
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -70,7 +81,8 @@ class Recommender:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return R.validate_candidates(self.proposed, self.codes, self.roster)
+        found = R.validate_candidates(self.proposed, self.roster)
+        return stored(found, "candidates") if self.store else found
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -82,7 +94,8 @@ class Recommender:
 
     @cached_property
     def ranking(self) -> DataFrame:
-        return R.weighted_ranking(self.pmf, self.scores)
+        ranked = R.weighted_ranking(self.pmf, self.scores)
+        return stored(R.top_k(ranked, TOP), "best_attorneys") if self.store else ranked
 
     @cached_property
     def winner_scores(self) -> DataFrame:
@@ -131,7 +144,7 @@ def strip_code_fence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_judge_lists(spark: SparkSession, folder: str) -> DataFrame:
-    return Recommender(spark, folder).proposed
+    return Recommender(spark, folder).proposed.drop("state_code")
 
 
 def parse_image_maps(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +207,7 @@ def weighted_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return Recommender(spark, folder).ranking
 
 
-def top_attorneys(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+def top_attorneys(spark: SparkSession, folder: str, k: int = TOP) -> DataFrame:
     return R.top_k(Recommender(spark, folder).ranking, k)
 
 
@@ -206,11 +219,11 @@ def judge_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def winner_scores_by_judge(spark: SparkSession, folder: str) -> DataFrame:
-    return Recommender(spark, folder).winner_scores
+    return Recommender(spark, folder, store=True).winner_scores
 
 
 def strongest_judge(spark: SparkSession, folder: str) -> DataFrame:
-    return Recommender(spark, folder).strongest
+    return Recommender(spark, folder, store=True).strongest
 
 
 def sample_per_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +261,7 @@ def _write_table(spark: SparkSession, df: DataFrame, job: str, out: str | None)
 
 
 def recommend_attorneys(spark: SparkSession, folder: str, out: str | None = None,
-                        k: int = 5) -> DataFrame:
+                        k: int = TOP) -> DataFrame:
     """The whole recommender for a table of requests: admitted requests
     only, state and judges from the stored replies, uniform weights, the
     top ``k`` attorneys written as a table and read back."""
@@ -257,7 +270,7 @@ def recommend_attorneys(spark: SparkSession, folder: str, out: str | None = None
 
 
 def recommend_attorneys_by_place(spark: SparkSession, folder: str, out: str | None = None,
-                                 k: int = 5) -> DataFrame:
+                                 k: int = TOP) -> DataFrame:
     """Recommender without stored replies: the prompt's place in the
     gazetteer gives the district, whose seated roster judges are weighed
     uniformly."""
@@ -267,32 +280,58 @@ def recommend_attorneys_by_place(spark: SparkSession, folder: str, out: str | No
     return _write_table(spark, R.top_k(ranking, k), "recommendations_by_place", out)
 
 
+def model_lookup_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored model answers checked against the reference tables: whether
+    the state is that of the prompt's place, and how many proposed judges are
+    on the roster and sit in the place's district."""
+    rec = Recommender(spark, folder, admitted_only=True)
+    places = stored(resolve_state(spark, folder), "resolved_places")
+    seated = (P.district_judges(places, rec.roster, rec.table("judge_seats"))
+              .select("request_id", "judge").distinct().withColumn("sits", F.lit(True)))
+    judges = (rec.candidates.join(seated, ["request_id", "judge"], "left").groupBy("request_id")
+              .agg(F.count("*").alias("on_roster"), F.count("sits").alias("seated")))
+    said = rec.by_request.select("request_id", F.col("state.code").alias("model_state"),
+                                 F.size("judges").alias("proposed"))
+    count = lambda name: F.greatest(F.coalesce(name, F.lit(0)), F.lit(0)).cast("int").alias(name)
+    return (places.select("request_id", F.col("state_code").alias("place_state"))
+            .join(said, "request_id", "left").join(judges, "request_id", "left")
+            .select("request_id", "model_state", "place_state",
+                    (F.col("model_state") == F.col("place_state")).alias("state_agrees"),
+                    count("proposed"), count("on_roster"), count("seated")))
+
+
 # --- report -------------------------------------------------------------------------
 
 def report_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return Recommender(spark, folder).segments.drop("start_char", "end_char")
+    return Recommender(spark, folder, store=True).segments.drop("start_char", "end_char")
 
 
 def report_text(spark: SparkSession, folder: str) -> DataFrame:
-    rec = Recommender(spark, folder)
+    rec = Recommender(spark, folder, store=True)
     facts = T.report_facts(rec.admitted, rec.candidates, rec.ranking, rec.strongest)
     return T.report_script(facts)
 
 
 def segment_offsets(spark: SparkSession, folder: str) -> DataFrame:
-    return Recommender(spark, folder).segments.select("request_id", "seq", "start_char",
-                                                       "end_char")
+    return Recommender(spark, folder, store=True).segments.select(
+        "request_id", "seq", "start_char", "end_char")
 
 
 def timed_report(spark: SparkSession, folder: str) -> DataFrame:
-    return Recommender(spark, folder).timed
+    return Recommender(spark, folder, store=True).timed
 
 
 def active_segment(spark: SparkSession, folder: str) -> DataFrame:
-    rec = Recommender(spark, folder)
+    rec = Recommender(spark, folder, store=True)
     return T.active_segments(rec.table("playback_ticks"), rec.timed)
 
 
+def active_segment_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Playback moments with the segment on screen and its remaining time."""
+    rec = Recommender(spark, folder, store=True)
+    return T.segment_windows(rec.table("playback_ticks"), rec.timed, rec.table("tts_alignments"))
+
+
 def join_names(spark: SparkSession, folder: str) -> DataFrame:
     rec = Recommender(spark, folder)
     return T.candidate_names(rec.requests, rec.candidates)
@@ -313,8 +352,7 @@ def enrich_images_from_replies(spark: SparkSession, folder: str) -> DataFrame:
 def result_documents(rec: Recommender) -> DataFrame:
     """One JSON document per admitted request: script, timed segments,
     portraits, candidate judges in order and the top five attorneys."""
-    timed = rec.timed.join(rec.segments.select("request_id", "seq", *T.SEGMENT_FIELDS),
-                           ["request_id", "seq"])
+    timed = T.timed_segments(rec.segments, rec.table("tts_alignments"), *T.SEGMENT_FIELDS)
     seg = F.struct("text", "type", "start_time", "end_time", *T.SEGMENT_FIELDS)
     segs = timed.groupBy("request_id").agg(
         F.array_sort(F.collect_list(F.struct("seq", seg.alias("s")))).alias("ss"))
@@ -327,7 +365,7 @@ def result_documents(rec: Recommender) -> DataFrame:
     cands = rec.candidates.groupBy("request_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("pos", "judge"))),
                     lambda x: x["judge"]).alias("district_judges"))
-    top = R.top_k(rec.ranking, 5).groupBy("request_id").agg(
+    top = R.top_k(rec.ranking, TOP).groupBy("request_id").agg(
         F.map_from_entries(F.transform(
             F.array_sort(F.collect_list(F.struct("rank", "attorney", "score"))),
             lambda x: F.struct(x["attorney"], x["score"]))).alias("attorney_rankings"))
@@ -348,7 +386,7 @@ def result_documents(rec: Recommender) -> DataFrame:
 def export_results_json(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the result documents as JSON lines to a folder; read them back."""
     path = out or new_run_folder(spark, "result_documents")
-    docs = result_documents(Recommender(spark, folder))
+    docs = result_documents(Recommender(spark, folder, store=True))
     docs.write.mode("errorifexists").json(path)
     return spark.read.schema("request_id bigint, document string").json(path)
 

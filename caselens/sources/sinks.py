@@ -7,6 +7,8 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from caselens.session import new_run_folder
+
 log = logging.getLogger(__name__)
 
 
@@ -28,6 +30,15 @@ def write_parquet(df: DataFrame, path: str, compression: str | None = None,
     return rows
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder of the shared work folder and read back,
+    so that several later steps neither repeat its work nor lose it with an
+    executor."""
+    path = new_run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -9,6 +9,9 @@ broken files (``read_tolerant``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from caselens.sources.sinks import stored
 
 
 def table_path(folder: str, name: str) -> str:
@@ -47,6 +50,20 @@ def read_tolerant(spark: SparkSession, path: str, schema) -> DataFrame:
             .parquet(path))
 
 
+def first_rows(table: DataFrame, n: int) -> DataFrame:
+    """Any ``n`` rows of a table read from Parquet files, or all if fewer.
+
+    A plain limit sends whole rows through one task.  Here only the places of
+    the rows (file and row number) do; the rows are then read from just the
+    files that hold them, in parallel.
+    """
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    chosen = stored(table.select(*place).limit(n), "first_rows")
+    files = [r._file for r in chosen.select("_file").distinct().collect()]  # n at most
+    located = table.where(F.col("_metadata.file_path").isin(files)).select("*", *place)
+    return located.join(chosen, ["_file", "_row"], "left_semi").drop("_file", "_row")
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Watch a table as a stream, stored as files ``<table>*.parquet`` or as

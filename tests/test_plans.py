@@ -22,6 +22,11 @@ def test_cohort_filters_are_pushed_and_opinions_pruned(spark, sf001):
     assert "case_name" not in plan
 
 
+def test_reports_do_not_read_replies_again(spark, sf001):
+    # Replies are read once, for the stored candidates.
+    assert "body:string" not in _plan(recommend.report_segments(spark, sf001))
+
+
 def test_batch_plans_run_no_python(spark, sf001):
     for df in (corpus.judge_distribution(spark, sf001), recommend.weighted_ranking(spark, sf001),
                recommend.timed_report(spark, sf001)):
