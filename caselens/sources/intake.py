@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,20 +16,21 @@ log = logging.getLogger(__name__)
 FILE = "_metadata.file_path"
 
 
-def unreadable_files(spark: SparkSession, root: str) -> list[str]:
-    """Paths of files under ``root`` that end in .parquet but can't be opened.
+def unreadable_files(spark: SparkSession, root: str, names: str = "*.parquet") -> list[str]:
+    """Paths of files under ``root`` called like ``names`` that can't be opened.
 
     Files that yield a row number are fine.  Only the rest, empty and broken
     ones, are opened one by one.
     """
-    deep = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+    deep = {"recursiveFileLookup": "true", "pathGlobFilter": names}
     listed = spark.read.format("binaryFile").options(**deep).load(root).select(F.col(FILE).alias("file"))
-    filled = (spark.read.options(**deep, mergeSchema="true", ignoreCorruptFiles="true").parquet(root)
+    # No column is read, so any schema will do; it spares looking for one.
+    filled = (spark.read.options(**deep, ignoreCorruptFiles="true").schema("any int").parquet(root)
               .select(F.col(FILE).alias("file")).distinct())
     broken = []
     for row in listed.join(filled, "file", "left_anti").collect():
         try:
-            spark.read.option("ignoreCorruptFiles", "true").parquet(row.file)
+            spark.read.option("ignoreCorruptFiles", "true").parquet(unquote(row.file))
         except AnalysisException as error:
             # What is left of a broken file has no schema.
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":

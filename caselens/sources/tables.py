@@ -8,11 +8,18 @@ broken files (``read_tolerant``).
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from caselens.sources.intake import FILE, unreadable_files
 from caselens.sources.sinks import stored
 
+log = logging.getLogger(__name__)
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -38,16 +45,27 @@ def read_recursive(spark: SparkSession, root: str, schema=None,
     return reader.parquet(root)
 
 
-def read_tolerant(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read Parquet files, skipping any that are not valid Parquet.
+def read_tolerant(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read Parquet files at any depth, leaving out those that can't be opened.
 
-    ``ignoreCorruptFiles`` alone can still fail while inferring the schema
-    from a broken footer, so the schema is always given.
+    Files left out are named in the log.  A file that opens but fails later
+    on stops the job, so no rows are lost unseen.  Columns that the files have
+    beyond ``schema`` are kept after it.
     """
-    return (spark.read.schema(schema)
-            .option("ignoreCorruptFiles", "true")
-            .option("recursiveFileLookup", "true")
-            .parquet(path))
+    skipped = unreadable_files(spark, path, "*")
+    for file in skipped:
+        log.warning("skipped unreadable file %s", file)
+    try:
+        found = spark.read.options(recursiveFileLookup="true", mergeSchema="true",
+                                   ignoreCorruptFiles="true").parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        found = schema  # every file is broken
+    more = [field for field in found if field.name not in schema.names]
+    rows = (spark.read.options(recursiveFileLookup="true", ignoreCorruptFiles="false")
+            .schema(StructType([*schema, *more])).parquet(path))
+    return rows.where(~F.col(FILE).isin(skipped)) if skipped else rows
 
 
 def first_rows(table: DataFrame, n: int) -> DataFrame:

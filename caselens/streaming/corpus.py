@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from caselens.operators import cohorts, distributions
 from caselens.sources import schemas
 from caselens.sources.tables import stream_table
-from caselens.streaming.common import (epoch_writer, read_epochs, run_until_caught_up,
-                                       stream_root)
+from caselens.streaming.common import (completed_epochs, epoch_writer, read_epochs,
+                                       run_until_caught_up, stream_root, write_epoch)
 
 
 def cohort_summary_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -29,10 +29,9 @@ def cohort_summary_stream(spark: SparkSession, folder: str, root: str | None = N
     writer = (per_court.writeStream.outputMode("complete")
               .foreachBatch(epoch_writer(f"{root}/snapshots")))
     run_until_caught_up(writer, f"{root}/checkpoint")
-    snaps = read_epochs(spark, f"{root}/snapshots",
-                        "court_short_name string, n long, first date, last date")
-    latest = snaps.agg(F.max("epoch").alias("epoch"))
-    snap = snaps.join(latest, "epoch")
+    latest = max(completed_epochs(spark, f"{root}/snapshots"), default=0)
+    snap = read_epochs(spark, f"{root}/snapshots",
+                       "court_short_name string, n long, first date, last date", since=latest)
     return snap.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.count("court_short_name").cast("bigint").alias("distinct_courts"),
@@ -44,17 +43,22 @@ def judge_distribution_stream(spark: SparkSession, folder: str,
     """Judge-given-jurisdiction probabilities kept current as files arrive.
 
     Pair counts are a streaming aggregation in update mode: each micro-batch
-    writes only the pairs it changed, tagged with its epoch.  The current
-    count of a pair is its latest written value; totals and probabilities
-    are derived from those counts when read.
+    writes only the pairs it changed, tagged with its epoch.  At the end of a
+    run, the latest value of each pair is stored as a table of its own, so the
+    next run reads that and the changes since, not the whole history.
     """
     root = root or stream_root(spark, "judge_distribution", folder)
     cases = stream_table(spark, folder, "cases", schemas.CASES)
     counts = cases.groupBy("court_jurisdiction", "judges").agg(F.count(F.lit(1)).alias("n"))
     writer = counts.writeStream.outputMode("update").foreachBatch(epoch_writer(f"{root}/updates"))
     run_until_caught_up(writer, f"{root}/checkpoint")
-    updates = read_epochs(spark, f"{root}/updates",
-                          "court_jurisdiction string, judges string, n long")
-    current = (updates.groupBy("court_jurisdiction", "judges")
-               .agg(F.max_by("n", "epoch").alias("n")))
-    return distributions.with_totals(current)
+    pairs, updates = f"{root}/pairs", f"{root}/updates"
+    schema = "court_jurisdiction string, judges string, n long"
+    known = max(completed_epochs(spark, pairs), default=-1)
+    latest = max(completed_epochs(spark, updates, since=known + 1), default=known)
+    if latest > known:
+        values = read_epochs(spark, pairs, schema, since=known).unionByName(
+            read_epochs(spark, updates, schema, since=known + 1))
+        write_epoch(values.groupBy("court_jurisdiction", "judges")
+                    .agg(F.max_by("n", "epoch").alias("n")), pairs, latest)
+    return distributions.with_totals(read_epochs(spark, pairs, schema, since=latest).drop("epoch"))

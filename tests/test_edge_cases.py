@@ -104,13 +104,19 @@ def test_half_even_formats(spark):
     df = spark.createDataFrame([(0.5,), (1.5,), (2.5,), (1000.0,)], "x double")
     got = [r[0] for r in df.select(formatting.whole_half_even("x")).collect()]
     assert got == [0, 2, 2, 1000]
-    four = spark.createDataFrame([(0.25,), (0.00005,), (1234.0,)], "x double")
-    assert [r[0] for r in four.select(formatting.four_decimals("x")).collect()][:2] == \
-        ["0.2500", "0.0001"]
     assert spark.createDataFrame([(1234,)], "n long").select(
         formatting.thousands("n")).first()[0] == "1,234"
 
 
+def test_four_decimals_round_the_exact_value(spark):
+    values = [0.0, 0.25, 0.00005, 0.00015, 0.03125, 0.09375, 1.0, 0.99995, 1234.0, -0.5, 1e-300, None]
+    values += [(2 * k + 1) / 20_000 for k in range(5_000)]  # nearest to a tie, on either side
+    values += [a / b for a in range(1, 40) for b in range(a, 2_000, 37)]
+    rows = spark.createDataFrame([(v,) for v in values], "x double")
+    for x, got in rows.select("x", formatting.four_decimals("x")).collect():
+        assert got == (None if x is None else f"{x:.4f}")
+
+
 def test_serial_list(spark):
     df = spark.createDataFrame([([],), (["A"],), (["A", "B"],), (["A", "B", "C"],)],
                                "a array<string>")

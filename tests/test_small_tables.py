@@ -7,9 +7,11 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql.types import StructType
 
 from caselens.plans import corpus, judges, recommend
 from caselens.sources import schemas
+from caselens.sources.tables import read_tolerant
 
 SCRIPT = ("I found 2 candidate judges for this case. The strongest judge is Ann Lee, under whom x has "
           "a score of 900. Number 1 is x, with a weighted score of 500. Number 2 is y, with a weighted "
@@ -136,3 +138,16 @@ def test_nested_folders_and_broken_files(spark, folder, tmp_path):
     before = corpus.recent_federal_count(spark, str(tmp_path)).count()
     (tmp_path / "cases.parquet" / "c" / "broken.parquet").write_text("not a table, made up for the test")
     assert corpus.recent_federal_count(spark, str(tmp_path)).count() == before > 0
+
+
+def test_tolerant_read_names_broken_files_and_keeps_columns(spark, tmp_path, caplog):
+    spark.range(3).selectExpr("id", "'x' AS more").write.parquet(f"{tmp_path}/t/a")
+    (tmp_path / "t" / "broken one.parquet").write_text("not a table, made up for the test")
+    schema = StructType().add("id", "long").add("missing", "string")
+    rows = read_tolerant(spark, f"{tmp_path}/t", schema)
+    assert rows.columns == ["id", "missing", "more"]
+    assert sorted(map(tuple, rows.collect())) == [(i, None, "x") for i in range(3)]
+    assert "broken%20one.parquet" in caplog.text
+    (tmp_path / "all").mkdir()
+    (tmp_path / "all" / "broken.parquet").write_text("not a table, made up for the test")
+    assert read_tolerant(spark, f"{tmp_path}/all", schema).count() == 0
