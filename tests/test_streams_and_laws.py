@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,13 +31,24 @@ def test_stream_equals_batch_and_restarts_cleanly(spark, sf001, tmp_path, stream
     assert spark_rows(stream(spark, sf001, root=root)) == first
 
 
-def test_streams_read_tables_stored_as_folders(spark, sf001, tmp_path):
-    folder = str(tmp_path / "tables")
-    cases = spark.read.parquet(os.path.join(sf001, "cases.parquet"))
-    cases.repartition(2).write.parquet(f"{folder}/cases.parquet")
-    got = spark_rows(cs.cohort_summary_stream(spark, folder, root=str(tmp_path / "stream")))
-    assert got == spark_rows(corpus.federal_cohort_summary(spark, folder))
-    assert got[0][0] > 0
+WATCHED = ["cases", "cases", "audio_frames", "playback_ticks", "requests"]
+
+
+@pytest.mark.parametrize("jobs,watched", list(zip(STREAMS, WATCHED)), ids=[s.__name__ for s, _ in STREAMS])
+def test_streams_take_in_later_files_of_a_folder(spark, sf001, tmp_path, jobs, watched):
+    stream, batch = jobs
+    tables, root = tmp_path / "tables", str(tmp_path / "stream")
+    tables.mkdir()
+    for file in os.listdir(sf001):
+        if file != f"{watched}.parquet":
+            os.symlink(os.path.join(sf001, file), tables / file)
+    rows = pq.read_table(os.path.join(sf001, f"{watched}.parquet"))
+    (tables / f"{watched}.parquet").mkdir()
+    half = rows.num_rows // 2
+    for part, later in enumerate((rows.slice(0, half), rows.slice(half))):
+        pq.write_table(later, tables / f"{watched}.parquet" / f"{part}.parquet")
+        got = spark_rows(stream(spark, str(tables), root=root))
+    assert got == spark_rows(batch(spark, sf001)) and got
 
 
 def test_unfinished_epoch_attempts_are_passed_over(spark, tmp_path):
