@@ -82,8 +82,8 @@ def best_products(vectors: DataFrame, queries: Column, key: str = "vec_id",
     ``vec_id`` and ``score``.
 
     Components become ``floor(scale * x)``.  ``queries`` selects the query rows;
-    each is compared with every row but those of its own key.  Null vectors and
-    those with null or non-finite components take no part, and vectors of
+    each is compared with every row but those of its own key.  Null vectors,
+    those with null or non-finite components and rows without a key take no part, and vectors of
     different length are not compared.  Repeated rows count once.  Ties go to
     the smaller key.
 
@@ -91,7 +91,7 @@ def best_products(vectors: DataFrame, queries: Column, key: str = "vec_id",
     indexes its rows once for all its queries.
     """
     kind = dict(vectors.dtypes)[key]
-    good = vectors.where(usable(F.col(vector))).select(
+    good = vectors.where(F.col(key).isNotNull() & usable(F.col(vector))).select(
         F.col(key).alias("vec_id"), F.coalesce(queries, F.lit(False)).alias("asked"),
         F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("vector"),
         F.size(vector).alias("size")).dropDuplicates(["vec_id", "vector"])

@@ -165,8 +165,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Documents are linked when their shingle sets have a Jaccard similarity of
     at least ``percent``; ``component_id`` is the smallest key that links reach.
     A-Z count as lower case.  Null and blank texts have no shingles and no
-    links.  ``key`` is an integer column without nulls; rows with the same key
-    and text are alike.  Sets are held as 64-bit hashes.
+    links.  ``key`` is an integer column; rows with the same key and text are
+    alike.  A row without a key belongs to the group of a text with an equal
+    set, or to none.  Sets are held as 64-bit hashes.
     """
     spark, job = docs.sparkSession, "near-copies"
     narrow = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
@@ -174,7 +175,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     # Equal sets are linked anyway: the smallest key stands for them.
     same = ["n_shingles", "set_a", "set_b"]
-    classes = sketches.where("n_shingles > 0").groupBy(*same).agg(
+    classes = sketches.where("n_shingles > 0 and id is not null").groupBy(*same).agg(
         F.min(F.struct("id", "bands", "signature")).alias("first"))
     classes = stored(classes.select(*same, "first.*"), job)
 
@@ -231,10 +232,13 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with
-    the smallest key; columns unchanged.  Repeated rows of it stay one row."""
+    the smallest key; columns unchanged.  Repeated rows of it stay one row, and
+    rows without a key stay as they are."""
     kept = near_copies(docs, key, text).where(F.col(key) == F.col("component_id"))
     kept = kept.select(F.col(key).alias("_key")).distinct()
-    return docs.dropDuplicates([key]).join(kept, F.col(key) == F.col("_key"), "left_semi")
+    named = docs.where(F.col(key).isNotNull()).dropDuplicates([key])
+    return (named.join(kept, F.col(key) == F.col("_key"), "left_semi")
+            .unionAll(docs.where(F.col(key).isNull())))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -118,10 +118,11 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, key: str = "vec_id",
 
     ``queries`` selects the query rows; each is compared with every row but
     those of its own key.  Null and zero vectors, those with null or non-finite
-    components, and those of another length than most take no part.  Repeated
+    components, those of another length than most, and rows without a key take no
+    part.  Repeated
     rows count once.  Ties go to the smaller key.
     """
-    good = vectors.where(usable(F.col(vector)) & F.exists(vector, lambda x: x != 0)).select(
+    good = vectors.where(F.col(key).isNotNull() & usable(F.col(vector)) & F.exists(vector, lambda x: x != 0)).select(
         F.col(key).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"),
         F.coalesce(queries, F.lit(False)).alias("asked"))
     sizes = good.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()

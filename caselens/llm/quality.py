@@ -10,6 +10,8 @@ hosts differ than chance explains.
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,14 +46,16 @@ def fit_evidence(scored: DataFrame, labels: DataFrame, sample: int = 20_000) ->
     """The logit of good quality, as an expression over ``FEATURES``.
 
     ``labels`` has ``key`` and ``good`` (0 or 1).  At most ``sample`` labelled
-    rows are used, chosen by a hash of the key.  Without labels of both kinds
-    there is no evidence and the logit is 0.
+    rows are used, chosen by a hash of the key.  With labels of one kind only,
+    their number alone speaks for it; without any, the logit is 0.
     """
     examples = (scored.join(labels, "key").where("good is not null")
                 .orderBy(F.xxhash64("key"), "key", "good").limit(sample))
     examples = stored(examples.select(*FEATURES, F.col("good").cast("double")), "quality")
-    if examples.select("good").distinct().count() < 2:
-        return F.lit(0.0)
+    seen = examples.agg(F.count_if(F.col("good") > 0).alias("good"),
+                        F.count_if(F.col("good") <= 0).alias("bad")).first()
+    if not seen.good or not seen.bad:
+        return F.lit(log((seen.good + 1) / (seen.bad + 1)))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="vector").transform(examples)
     model = LogisticRegression(featuresCol="vector", labelCol="good", regParam=1e-4,
                                maxIter=50).fit(vectors.coalesce(2))
@@ -85,8 +89,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     ``path_quality``, ``quality`` (probabilities) and ``keep``.
 
     ``labels`` has ``key`` and ``good``.  Null hosts and paths are groups of
-    their own.  Blank and null texts have quality 0 and are not kept.  Repeated
-    rows count as often as they occur.
+    their own.  Blank and null texts have quality 0, are not kept and say nothing
+    about their host.  Repeated rows count as often as they occur.  Documents
+    that nothing speaks against are kept.
     """
     body = F.col(text)
     found = stored(docs.select(
@@ -96,8 +101,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     logit = fit_evidence(found, labels, sample)
     judged = found.select("key", "host", "path", "blank", F.when(F.col("blank"), 0.0).otherwise(
         1 / (1 + F.exp(-logit))).alias("evidence"))
+    # Blank texts have evidence 0, so they don't enter the sums.
     paths = stored(judged.groupBy("host", "path").agg(
-        F.count("*").alias("n"), F.sum("evidence").alias("good"),
+        F.count_if(~F.col("blank")).alias("n"), F.sum("evidence").alias("good"),
         F.sum(F.col("evidence") ** 2).alias("squares")), "quality")
     total = paths.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     overall = F.lit(float(total.good / total.n) if total.n else 0.5)
@@ -117,7 +123,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     return (judged.join(posteriors, F.col("host").eqNullSafe(F.col("_host"))
                         & F.col("path").eqNullSafe(F.col("_path")))
             .select(F.col("key").alias(key), "evidence", "host_quality", "path_quality",
-                    quality.alias("quality"), (quality >= 0.5).alias("keep")))
+                    quality.alias("quality"), (F.round(quality, 9) >= 0.5).alias("keep")))
 
 
 def document_labels(spark: SparkSession, folder: str) -> DataFrame:
