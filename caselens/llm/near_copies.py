@@ -9,10 +9,10 @@ after another and with rising ranks.  That spreads the elements over the slots
 more evenly than independent hashes do, which lowers the variance, and all
 drawing stops once no slot can fall any further.
 
-Large groups stay cheap: documents with equal sets take part once; a bucket
-links its members to one of them instead of pairing all; and the exact test of
-a family runs on blocks of bounded size, which report only who belongs
-together.
+Large groups stay cheap: documents with equal sets take part once; in a bucket
+a member meets only those that no link has reached yet; and both this and the
+exact test of a family run on blocks of bounded size, which report only who
+belongs together.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ SLOTS = BANDS * ROWS
 #: Estimated similarity from which a bucket's members form a family.  Estimates
 #: are off by about 0.03, and members meet in several buckets.
 FAMILY = 0.65
-#: Documents of a family that are compared in one go.
+#: Documents of a bucket or family that are compared in one go.
 BLOCK = 1024
 
 SKETCH = ("id long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary")
@@ -128,6 +128,54 @@ def connect(links: DataFrame, job: str) -> DataFrame:
             return labels.withColumnRenamed("label", "component")
 
 
+def agreeing(cell: np.ndarray, signature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that connect all rows of a cell whose signatures agree in
+    ``FAMILY`` of their slots, be it directly or through others.
+
+    ``cell`` is sorted.  In each step one row of every cell, a reached one if
+    there is any, meets all rows that are not reached yet, and then leaves.  So
+    every two rows meet unless others connect them already.
+    """
+    n = len(cell)
+    row, fresh = np.arange(n), np.ones(n, np.int64)
+    found = [np.empty((2, 0), np.int64)]
+    while len(row):
+        begin = np.flatnonzero(np.diff(cell[row], prepend=-1))
+        size = np.diff(np.append(begin, len(row)))
+        hub = np.repeat(np.minimum.reduceat(fresh * n + row, begin) % n, size)
+        met = np.flatnonzero((fresh > 0) & (row != hub))
+        same = np.count_nonzero(signature[row[met]] == signature[hub[met]], axis=1)
+        near = met[same >= FAMILY * SLOTS]
+        found.append(np.stack([row[near], hub[near]]))
+        fresh[near] = 0
+        open_cells = np.repeat(np.maximum.reduceat(fresh * (row != hub), begin), size) > 0
+        going = open_cells & (row != hub)
+        row, fresh = row[going], fresh[going]
+    return tuple(np.concatenate(found, axis=1))
+
+
+def meet(group: pd.DataFrame) -> pd.DataFrame:
+    """Links ``a``, ``b`` between documents of a cell with agreeing signatures."""
+    group = group.sort_values(["cell", "id"])
+    ids = group["id"].to_numpy()
+    signature = np.frombuffer(b"".join(group["signature"]), np.uint8).reshape(-1, SLOTS)
+    a, b = agreeing(pd.factorize(group["cell"])[0], signature)
+    return pd.DataFrame({"a": ids[a], "b": ids[b]})
+
+
+def in_cells(members: DataFrame, group: str) -> DataFrame:
+    """``id`` and ``cell`` of ``members``, which has ``id``, ``group`` and its size
+    ``n``.  A group is dealt into blocks and a cell holds two of them, so any two
+    members of a group share a cell, whose size is bounded."""
+    other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
+        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: j != F.col("block")))
+    return (members.withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+            .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(other))
+            .select("id", F.concat_ws(":", group, F.least("block", "other"),
+                                      F.greatest("block", "other")).alias("cell")))
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first set that it is connected with, by links of at
     least ``percent`` similarity between these sets."""
@@ -179,30 +227,22 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.min(F.struct("id", "bands", "signature")).alias("first"))
     classes = stored(classes.select(*same, "first.*"), job)
 
-    # In each bucket of two or more, a member chosen by hash links the others.
+    # Members of a bucket meet by their signatures; of buckets with the same members one will do.
     members = classes.select("id", F.explode("bands").alias("band"))
-    chosen = members.groupBy("band").agg(
-        F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id", "band"), "id"))["id"].alias("hub"))
-    stars = (members.join(chosen.where("n > 1").select("band", "hub"), "band")
-             .where("id != hub").select("id", "hub").distinct())
-    signature = classes.select("id", "signature")
-    agree = F.size(F.filter(F.sequence(F.lit(1), F.lit(SLOTS)), lambda i: F.substring(
-        F.col("s.signature"), i, F.lit(1)) == F.substring(F.col("t.signature"), i, F.lit(1))))
-    close = (stars.join(signature.alias("s"), "id").join(signature.select(
-        F.col("id").alias("hub"), "signature").alias("t"), "hub")
-        .where(agree >= FAMILY * SLOTS).select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    buckets = members.groupBy("band").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who_a"),
+        F.bit_xor(F.xxhash64("id", F.lit(1))).alias("who_b"))
+    buckets = buckets.where("n > 1").groupBy("n", "who_a", "who_b").agg(F.min("band").alias("band"))
+    tasks = 4 * shuffle_partitions(spark)
+    task = F.pmod(F.xxhash64("cell"), F.lit(tasks))
+    close = (in_cells(members.join(buckets, "band"), "band")
+             .join(classes.select("id", "signature").hint("merge"), "id")
+             .withColumn("task", task).groupBy("task").applyInPandas(meet, "a long, b long"))
     families = connect(close, job)
 
     # Families in blocks; two blocks at a time are compared by their full sets.
-    blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: j != F.col("block")))
-    cells = (families.join(blocks, "component").withColumn("block", block)
-             .withColumn("other", F.explode(other))
-             .select("id", F.concat_ws(":", "component", F.least("block", "other"),
-                                       F.greatest("block", "other")).alias("cell")))
-    tasks = 4 * shuffle_partitions(spark)
+    sizes = families.groupBy("component").agg(F.count("*").alias("n"))
+    cells = in_cells(families.join(sizes, "component"), "component")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -221,7 +261,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     # Always a merge join: the plan stays the same however many documents have copies.
     links = (narrow.join(cells.hint("merge"), "id")
-             .withColumn("task", F.pmod(F.xxhash64("cell"), F.lit(tasks)))
+             .withColumn("task", task)
              .groupBy("task").applyInPandas(compare, "a long, b long"))
     components = connect(links, job)
     named = classes.join(components, "id", "left").select(
