@@ -38,7 +38,8 @@ FAMILY = 0.65
 #: Documents of a bucket or family that are compared in one go.
 BLOCK = 1024
 
-SKETCH = ("id long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary")
+SKETCH = ("key long, text_hash long, n_shingles long, set_a long, set_b long, "
+          "bands array<long>, signature binary")
 
 
 def shingles(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +101,8 @@ def _sketches(length: int):
                 total = lambda values: np.diff(np.concatenate(
                     [np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])[first]).view(np.int64)
                 yield pd.DataFrame({
-                    "id": docs["id"].iloc[part].to_numpy(), "n_shingles": size,
+                    "key": docs["key"].iloc[part].to_numpy(),
+                    "text_hash": docs["text_hash"].iloc[part].to_numpy(), "n_shingles": size,
                     "set_a": total(mix(elements)), "set_b": total(mix(~elements)),
                     "bands": [b if n else b[:0] for b, n in zip(bands, size)],
                     "signature": [row.tobytes() for row in found.astype(np.uint8)]})
@@ -208,24 +210,30 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 length: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: ``key``, ``n_shingles`` and ``component_id``.
+    """One row per document: ``key``, ``text_hash``, ``n_shingles``,
+    ``component_id`` and ``kept``.
 
     Documents are linked when their shingle sets have a Jaccard similarity of
     at least ``percent``; ``component_id`` is the smallest key that links reach.
     A-Z count as lower case.  Null and blank texts have no shingles and no
-    links.  ``key`` is an integer column; rows with the same key and text are
-    alike.  A row without a key belongs to the group of a text with an equal
-    set, or to none.  Sets are held as 64-bit hashes.
+    links.  ``key`` is an integer column.  Rows with the same key and text are
+    one document; different texts under one key are documents of their own, told
+    apart by ``text_hash``.  ``kept`` marks the first document of each group.  A
+    row without a key belongs to the group of a text with an equal set, or to
+    none, and has no ``kept``.  Sets are held as 64-bit hashes.
     """
     spark, job = docs.sparkSession, "near-copies"
-    narrow = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    narrow = docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("text_hash"),
+                         F.col(text).alias("text"))
     sketches = stored(narrow.mapInPandas(_sketches(length), SKETCH), job)
 
-    # Equal sets are linked anyway: the smallest key stands for them.
+    # Equal sets are linked anyway: the smallest key stands for them.  Keys may
+    # repeat, so each set gets an id of its own, in the order of the keys.
     same = ["n_shingles", "set_a", "set_b"]
-    classes = sketches.where("n_shingles > 0 and id is not null").groupBy(*same).agg(
-        F.min(F.struct("id", "bands", "signature")).alias("first"))
-    classes = stored(classes.select(*same, "first.*"), job)
+    classes = sketches.where("n_shingles > 0 and key is not null").groupBy(*same).agg(
+        F.min(F.struct("key", "text_hash", "bands", "signature")).alias("first"))
+    classes = stored(classes.select(*same, "first.*").orderBy("key", "text_hash")
+                     .withColumn("id", F.monotonically_increasing_id()), job)
 
     # Members of a bucket meet by their signatures; of buckets with the same members one will do.
     members = classes.select("id", F.explode("bands").alias("band"))
@@ -260,28 +268,37 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
         return pd.DataFrame({"a": a, "b": b})
 
     # Always a merge join: the plan stays the same however many documents have copies.
-    links = (narrow.join(cells.hint("merge"), "id")
+    names = classes.select("id", "key", "text_hash")
+    links = (narrow.join(cells.join(names, "id").hint("merge"), ["key", "text_hash"])
              .withColumn("task", task)
              .groupBy("task").applyInPandas(compare, "a long, b long"))
-    components = connect(links, job)
+    components = connect(links, job).join(names.select(
+        F.col("id").alias("component"), F.col("key").alias("first_key"),
+        F.col("text_hash").alias("first_hash")), "component")
     named = classes.join(components, "id", "left").select(
-        *same, F.coalesce("component", "id").alias("component_id"))
+        *same, F.coalesce("first_key", "key").alias("first_key"),
+        F.coalesce("first_hash", "text_hash").alias("first_hash"))
+    first = ((F.col("key") == F.coalesce("first_key", "key"))
+             & (F.col("text_hash") == F.coalesce("first_hash", "text_hash")))
     return sketches.join(named, same, "left").select(
-        F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+        F.col("key").alias(key), "text_hash", "n_shingles",
+        F.coalesce("first_key", "key").alias("component_id"),
+        F.when(F.col("key").isNotNull(), first).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with
-    the smallest key; columns unchanged.  Repeated rows of it stay one row, and
-    rows without a key stay as they are."""
-    kept = near_copies(docs, key, text).where(F.col(key) == F.col("component_id"))
-    kept = kept.select(F.col(key).alias("_key")).distinct()
-    named = docs.where(F.col(key).isNotNull()).dropDuplicates([key])
-    return (named.join(kept, F.col(key) == F.col("_key"), "left_semi")
+    the smallest key; columns unchanged.  Rows that repeat its key and text stay
+    one row, and rows without a key stay as they are."""
+    kept = near_copies(docs, key, text).where("kept").select(
+        F.col(key).alias("_key"), F.col("text_hash").alias("_kept_hash")).distinct()
+    named = (docs.where(F.col(key).isNotNull()).withColumn("_hash", F.xxhash64(text))
+             .dropDuplicates([key, "_hash"]))
+    return (named.join(kept, (F.col(key) == F.col("_key")) & (F.col("_hash") == F.col("_kept_hash")),
+                       "left_semi").drop("_hash")
             .unionAll(docs.where(F.col(key).isNull())))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles agree to 85% or more."""
-    found = near_copies(read_table(spark, folder, "documents"), percent=85)
-    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return near_copies(read_table(spark, folder, "documents"), percent=85).drop("text_hash")
