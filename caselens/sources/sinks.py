@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +67,16 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().toString()) for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def _completed(spark: SparkSession, root: str) -> list[str]:
+    """Attempts under ``root`` that ran to their end, oldest first."""
+    return [p for p in list_folders(spark, root)
+            if p.rsplit("/", 1)[-1].startswith("attempt-") and is_complete(spark, p)]
+
+
+def _new_attempt(root: str) -> str:
+    return f"{root.rstrip('/')}/attempt-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
 def reuse_or_build(spark: SparkSession, root: str, build) -> DataFrame:
     """A stored table under ``root``, built at most once.
 
@@ -72,13 +84,23 @@ def reuse_or_build(spark: SparkSession, root: str, build) -> DataFrame:
     completed (has ``_SUCCESS``) is reused.  An attempt left incomplete by a
     stop is ignored and a fresh one is written, so nothing is overwritten.
     """
-    done = [p for p in list_folders(spark, root)
-            if p.rsplit("/", 1)[-1].startswith("attempt-") and is_complete(spark, p)]
+    done = _completed(spark, root)
     if done:
         log.info("reusing %s", done[0])
         return spark.read.parquet(done[0])
-    import time
-    import uuid
-    path = f"{root.rstrip('/')}/attempt-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    path = _new_attempt(root)
     write_parquet(build(), path)
     return spark.read.parquet(path)
+
+
+def write_version(df: DataFrame, root: str) -> DataFrame:
+    """Store ``df`` as the newest version of the table under ``root``.  Until it
+    is complete, and if it never is, ``latest_version`` gives the one before."""
+    path = _new_attempt(root)
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def latest_version(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete version of the table under ``root``."""
+    return spark.read.parquet(_completed(spark, root)[-1])
