@@ -2,41 +2,56 @@
 
 from __future__ import annotations
 
+import io
 import logging
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from caselens.session import new_run_folder
 
 log = logging.getLogger(__name__)
 
 FILE = "_metadata.file_path"
+#: Bytes of a Parquet file without rows, at most.
+EMPTY_FILE = 64_000_000
+
+
+@F.pandas_udf(BooleanType())
+def _opens(content: pd.Series) -> pd.Series:
+    """Whether each file's bytes are a Parquet file."""
+    def one(data: bytes) -> bool:
+        try:
+            return pq.ParquetFile(io.BytesIO(data)).metadata is not None
+        except (pa.ArrowException, OSError):
+            return False
+    return content.map(one).astype(bool)
 
 
 def unreadable_files(spark: SparkSession, root: str, names: str = "*.parquet") -> list[str]:
     """Paths of files under ``root`` called like ``names`` that can't be opened.
 
     Files that yield a row number are fine.  Only the rest, empty and broken
-    ones, are opened one by one.
+    ones, are opened, in Spark tasks.  An empty file is small, so a large one
+    without rows is broken.
     """
     deep = {"recursiveFileLookup": "true", "pathGlobFilter": names}
     listed = spark.read.format("binaryFile").options(**deep).load(root).select(F.col(FILE).alias("file"))
     # No column is read, so any schema will do; it spares looking for one.
     filled = (spark.read.options(**deep, ignoreCorruptFiles="true").schema("any int").parquet(root)
               .select(F.col(FILE).alias("file")).distinct())
-    broken = []
-    for row in listed.join(filled, "file", "left_anti").collect():
-        try:
-            spark.read.option("ignoreCorruptFiles", "true").parquet(unquote(row.file))
-        except AnalysisException as error:
-            # What is left of a broken file has no schema.
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            broken.append(row.file)
-    return sorted(broken)
+    silent = {row.file for row in listed.join(filled, "file", "left_anti").collect()}
+    if not silent:
+        return []
+    small = (spark.read.format("binaryFile").load([unquote(file) for file in silent])
+             .where(F.col("length") <= EMPTY_FILE))
+    return sorted(silent - {row.file for row in small.where(_opens("content")).select(
+        F.col(FILE).alias("file")).collect()})
 
 
 def take_in(spark: SparkSession, root: str, key: str,

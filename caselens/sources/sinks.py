@@ -67,6 +67,14 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().toString()) for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in ``path`` (none when it does not exist)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
+
+
 def _completed(spark: SparkSession, root: str) -> list[str]:
     """Attempts under ``root`` that ran to their end, oldest first."""
     return [p for p in list_folders(spark, root)

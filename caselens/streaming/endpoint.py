@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from caselens.operators import signals as G
 from caselens.sources import schemas
 from caselens.sources.tables import stream_table
-from caselens.streaming.common import run_until_caught_up, stream_root
+from caselens.streaming.common import has_committed, run_until_caught_up, stream_root
 
 OUTPUT_SCHEMA = ("stream_id long, threshold double, first_loud int, last_kept int, "
                  "kept_frames int, ended string")
@@ -158,10 +158,9 @@ def make_step(idle_ms: int):
 def _flush(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Decisions for captures still open in the saved state, as if their
     input had ended now.  The state is only read, never changed."""
-    try:
-        saved = spark.read.format("statestore").load(checkpoint)
-    except Exception:  # no committed batch yet
+    if not has_committed(spark, checkpoint):
         return spark.createDataFrame([], OUTPUT_SCHEMA)
+    saved = spark.read.format("statestore").load(checkpoint)
     cols = [f.split()[0] for f in STATE_SCHEMA.split(", ")]
     flat = saved.select(F.col("key.stream_id").alias("stream_id"),
                         *[F.col(f"value.groupState.{c}").alias(c) for c in cols])

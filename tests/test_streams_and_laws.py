@@ -94,12 +94,21 @@ def test_sample_export_laws(spark, sf01):
     assert bounds[0] <= row.earliest <= row.latest <= bounds[1]
 
 
-def test_preview_rows_laws(spark, sf01):
+def test_preview_rows_show_their_source(spark, sf01):
     rows = corpus.preview_rows(spark, sf01).collect()
-    assert len(rows) == 10
-    for r in rows:
-        assert all(v is None or len(v) <= 120 for k, v in r.asDict().items() if k != "n_opinions")
-        assert r.n_opinions >= 0
+    assert len({r.case_id for r in rows}) <= len(rows) == 10
+    cases = spark.read.parquet(os.path.join(sf01, "cases.parquet"))
+    source = {str(r.case_id): r for r in cases.withColumn("n_opinions", F.size("opinions")).where(
+        F.col("case_id").isin([int(r.case_id) for r in rows])).collect()}
+    for row in rows:
+        for name, value in row.asDict().items():
+            want = source[row.case_id][name]
+            if name == "n_opinions":
+                assert value == max(want or 0, 0)
+            elif name == "scraped_at":
+                assert value[:19] == str(want)[:19]
+            else:
+                assert value == (None if want is None else str(want)[:120])
 
 
 def test_sample_per_key_is_repeatable(spark, sf001):
@@ -118,11 +127,13 @@ def test_distribution_lookup_rejects_unknown(spark, sf001):
         corpus.distribution_lookup(spark, sf001, "Nowhere, ZZ")
 
 
-def test_trial_export_bounds_input(spark, sf001):
-    small = corpus.federal_subset_trial_export(spark, sf001, max_rows=50)
-    full = spark_rows(corpus.federal_subset_export(spark, sf001))
-    got = spark_rows(small)
-    assert len(got) <= len(full) and all(r in full for r in got)
+def test_trial_export_bounds_input(spark, sf01):
+    """The bound holds for the rows that reach the filter, not for its result."""
+    full, scanned, kept = corpus.export_federal_subset(spark, sf01)
+    small, scanned_small, kept_small = corpus.export_federal_subset(spark, sf01, max_rows=50)
+    assert scanned_small == 50 < scanned and kept_small <= 50 < kept
+    ids = {r.case_id for r in full.select("case_id").collect()}
+    assert {r.case_id for r in small.select("case_id").collect()} <= ids and small.count() == kept_small
 
 
 def test_report_facts_are_consistent(spark, sf001):
@@ -152,3 +163,12 @@ def test_stages_are_reused_and_incomplete_ones_rebuilt(spark, sf001, sf01, tmp_p
     again = corpus.staged_federal_summary(spark, sf01, stage_root=str(root)).first()
     assert (again.base_rows, again.opinion_rows) == (first.base_rows, first.opinion_rows)
     assert again.all_rows > first.all_rows
+
+
+def test_damaged_stream_state_is_an_error(spark, sf001, tmp_path):
+    assert es._flush(spark, str(tmp_path / "none")).count() == 0
+    root = tmp_path / "stream"
+    assert es.endpoint_stream(spark, sf001, root=str(root)).count() > 0
+    (root / "checkpoint" / "state").rename(tmp_path / "lost")
+    with pytest.raises(Exception, match="(?i)state"):
+        es._flush(spark, str(root / "checkpoint")).count()
