@@ -2,13 +2,15 @@
 
 An Aho-Corasick automaton over all pieces reads a text once.  At each position
 its output links name every piece that ends there, and each relaxes the best
-score of the text so far; walking back from the end gives the segmentation of
-the highest total score.  Characters that no piece covers fall back to byte
+score of the text so far, if it may follow the piece before it.  The model
+joins characters pair by pair, so two pieces may stand side by side only if
+joining their characters anew gives the same two.  Walking back from the end
+gives the model's own ids.  Characters that no piece covers fall back to byte
 pieces, so every text survives the round trip.
 
-No chosen piece holds a blank after its first character, so the best
-segmentation of a text is made of those of its words.  Most words are searched
-once per worker process and then looked up.
+No piece holds a blank after another character, so a text is encoded word by
+word, each with the blanks ahead of it.  Most words are searched once per worker
+process and then looked up.
 """
 
 from __future__ import annotations
@@ -16,12 +18,14 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +34,12 @@ from pyspark.sql import types as T
 from caselens.sources.tables import read_table
 
 BLANK = "▁"
-#: Pieces of several blanks have this score or less: they are never the best.
-NEVER = -1e6
 #: Distinct words that a worker remembers; frequent ones come early.
 REMEMBERED = 200_000
 #: Documents that a worker holds at once, with their ids.
 BATCH = 500
+#: Columns that take the place of the text.
+ENCODED = ("n_tokens", "ids", "exact")
 
 
 class Vocabulary(NamedTuple):
@@ -61,47 +65,71 @@ def load_vocabulary(path: str) -> Vocabulary:
         elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
             data.append(b"")
         else:
-            if BLANK not in piece[1:]:
-                pieces.append((piece, model.get_score(i), i))
-            elif model.get_score(i) > NEVER:
+            if BLANK in piece.lstrip(BLANK):
                 raise ValueError(f"piece {piece!r} spans words")
+            pieces.append((piece, model.get_score(i), i))
             data.append(piece.replace(BLANK, " ").encode())
     return Vocabulary(tuple(pieces), tuple(data), tuple(byte_ids))
 
 
 class Encoder(dict):
     """Encodes texts one by one; as a dictionary, it holds the ids of words
-    met so far, each with the blank ahead of it."""
+    met so far."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.byte_ids = vocabulary.byte_ids
-        self.lengths = [0] * len(vocabulary.data)
+        self.scores = {piece: score for piece, score, _ in vocabulary.pieces}
+        self.names = dict.fromkeys(range(len(vocabulary.data)), "")
+        self.neighbours: dict[tuple[int, int], bool] = {}
         self.automaton = ahocorasick.Automaton()
         for piece, score, i in vocabulary.pieces:
             self.automaton.add_word(piece, (len(piece), score, i))
-            self.lengths[i] = len(piece)
+            self.names[i] = piece
         self.automaton.make_automaton()
         pieces = [piece for piece, _, _ in vocabulary.pieces]
-        self.inside = {piece[k:k + 2] for piece in pieces for k in range(len(piece) - 1)}
-        known = "".join(re.escape(p) for p in pieces if len(p) == 1 and p != BLANK)
+        self.inside = {piece[k:k + 2].replace(BLANK, " ") for piece in pieces for k in range(len(piece) - 1)}
+        known = " " + "".join(re.escape(p) for p in pieces if len(p) == 1 and p != BLANK)
         self.odd = re.compile(f"([^{known}])")
 
+    def joined(self, text: str) -> list[str]:
+        """Join characters pair by pair: always the two neighbours that form
+        the piece of the highest score, the first of equal ones."""
+        parts = list(text)
+        while True:
+            pairs = [self.scores.get(a + b) for a, b in zip(parts, parts[1:])]
+            best = max((score for score in pairs if score is not None), default=None)
+            if best is None:
+                return parts
+            k = pairs.index(best)
+            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+
+    def may_follow(self, first: int, second: int) -> bool:
+        """Whether the two pieces can stand side by side."""
+        known = self.neighbours.get((first, second))
+        if known is None:
+            pair = [self.names[first], self.names[second]]
+            known = self.joined("".join(pair)) == pair
+            if len(self.neighbours) < REMEMBERED:
+                self.neighbours[first, second] = known
+        return known
+
     def search(self, text: str) -> list[int]:
         """The ids of the segmentation of ``text`` with the highest total
-        score.  Every character of it is a piece, so each position can be
-        reached.  Equal scores go to the longest last piece."""
+        score among those whose pieces may follow each other.  Every character
+        of it is a piece."""
         n = len(text)
         best, last = [0.0] + [float("-inf")] * n, [0] * (n + 1)
         for stop, (length, score, i) in self.automaton.iter(text):
             stop += 1
-            total = best[stop - length] + score
-            if total > best[stop]:
+            start = stop - length
+            total = best[start] + score
+            if total > best[stop] and (not start or self.may_follow(last[start], i)):
                 best[stop], last[stop] = total, i
         ids = []
         while n:
             ids.append(last[n])
-            n -= self.lengths[last[n]]
+            n -= len(self.names[last[n]])
         return ids[::-1]
 
     def __missing__(self, word: str) -> array:
@@ -113,7 +141,7 @@ class Encoder(dict):
         ids = array("i")
         for k, part in enumerate(self.odd.split(word)):
             ids.extend([self.byte_ids[b] for b in part.encode()] if k % 2 else
-                       self.search(part if k else BLANK + part))
+                       self.search((part if k else " " + part).replace(" ", BLANK)))
         if len(self) < REMEMBERED:
             self[word] = ids
         return ids
@@ -123,7 +151,9 @@ class Encoder(dict):
         expects; an empty text has no ids."""
         ids = array("i")
         if text:
-            for word in text.split(" "):
+            # The first blank ahead of a word goes without saying, others are part of it.
+            alone = "  " not in text and text[0] != " " and text[-1] != " "
+            for word in text.split(" ") if alone else re.findall("(?s) ( *[^ ]*)", " " + text):
                 ids.extend(self[word])
         return np.frombuffer(ids, dtype=np.int32)
 
@@ -141,19 +171,6 @@ def decode(ids: np.ndarray, vocabulary: Vocabulary) -> str:
     return data.decode(errors="replace").removeprefix(" ")
 
 
-def encode_text(text: Column, vocabulary: Vocabulary) -> Column:
-    """``ids`` of a text and whether decoding them gives it back (``exact``);
-    both null for null."""
-    @F.pandas_udf(T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())),
-                                T.StructField("exact", T.BooleanType())]))
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        ids = texts.map(encoder(vocabulary).encode, na_action="ignore")
-        exact = [None if text is None else decode(row, vocabulary) == text
-                 for text, row in zip(texts, ids)]
-        return pd.DataFrame({"ids": ids, "exact": pd.Series(exact, dtype=object)})
-    return encode(text)
-
-
 def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
     """The text of piece ids; null for null."""
     @F.pandas_udf(T.StringType())
@@ -163,16 +180,36 @@ def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def encode_documents(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``n_tokens`` (0 for null), ``ids`` and ``exact`` in place
-    of the text.  The session's Arrow batches are cut to ``BATCH`` rows, since
-    texts are long and have many ids."""
-    batches = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(docs.sparkSession.conf.get(batches)) <= BATCH:
-        docs.sparkSession.conf.set(batches, str(BATCH))
-    encoded = docs.withColumn("_encoded", encode_text(F.col(text), load_vocabulary(model)))
-    return (encoded.withColumns({"n_tokens": F.coalesce(F.size("_encoded.ids"), F.lit(0)),
-                                 "ids": F.col("_encoded.ids"), "exact": F.col("_encoded.exact")})
-            .drop("_encoded", text))
+    """``docs`` with ``n_tokens`` (0 for null), ``ids`` and ``exact`` (whether
+    decoding the ids gives back the text) in place of the text.  The last two
+    are null for null.  Other columns of these names get ``_in`` added to them.
+    """
+    vocabulary, names = load_vocabulary(model), {}
+    for name in docs.columns:
+        if name != text:
+            new = name
+            while new in ENCODED or (new != name and new in docs.columns):
+                new += "_in"
+            names[name] = new
+    rows = docs.select(*[F.col(f"`{name}`").alias(new) for name, new in names.items()], F.col(text).alias("n_tokens"))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Texts are long and have many ids, so few are held at once.
+            for start in range(0, batch.num_rows, BATCH):
+                part = batch.slice(start, BATCH)
+                texts = part.column(len(names)).to_pylist()
+                ids = [None if t is None else encoder(vocabulary).encode(t) for t in texts]
+                exact = [None if t is None else decode(i, vocabulary) == t for t, i in zip(texts, ids)]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:-1], pa.array([0 if i is None else len(i) for i in ids], pa.int32()),
+                     pa.array(ids, pa.list_(pa.int32())), pa.array(exact, pa.bool_())],
+                    names=[*names.values(), *ENCODED])
+
+    schema = T.StructType(rows.schema.fields[:-1] + [
+        T.StructField(name, kind) for name, kind in zip(
+            ENCODED, (T.IntegerType(), T.ArrayType(T.IntegerType()), T.BooleanType()))])
+    return rows.mapInArrow(encode, schema)
 
 
 def default_model() -> str:
