@@ -19,7 +19,7 @@ from caselens.llm.neighbours import top_ranks, usable
 from caselens.sources.tables import read_table
 
 #: Vectors in an index and queries that read it in one go.
-BLOCK, QUERIES = 32_768, 256
+BLOCK, QUERIES = 32_768, 1024
 #: Steps by which the impact falls, and possible members that end the reading.
 LEVELS, FEW = 5, 64
 #: A running total holds the score below this bit and the postings read above it.

@@ -100,8 +100,8 @@ def _fold(units: str, seed: int) -> Column:
 def round_together(units: DataFrame, seed: int = 1) -> DataFrame:
     """Round fractional copies ``p`` within each ``source`` to 0 or 1.
 
-    ``units`` has ``source``, ``id``, ``size`` and ``p`` in [0, 1); the result
-    has ``source``, ``id`` and ``p``.
+    ``units`` has ``source``, ``id``, ``size`` and ``p`` in [0, 1), the first
+    three of which tell them apart; the result has the same columns.
     """
     spark = units.sparkSession
     n = units.count()
@@ -130,7 +130,7 @@ def round_together(units: DataFrame, seed: int = 1) -> DataFrame:
     ).alias("u"))
     for part in decided:
         last = last.unionAll(part)
-    return last.select("source", "u.id", "u.p")
+    return last.select("source", "u.id", "u.size", "u.p")
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
@@ -158,9 +158,10 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
         "source", "id", "size", (F.col("rate") - F.floor("rate")).alias("p"))
     rounded = round_together(units.where("p > 0"))
     extra = rounded.where("p > 0.5").select(
-        F.col("id").alias("_id"), F.col("source").alias("_source"), F.lit(1).alias("extra"))
-    mixed = rated.join(extra, F.col("id").eqNullSafe(F.col("_id"))
-                       & F.col("source").eqNullSafe(F.col("_source")), "left")
+        F.col("id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"),
+        F.lit(1).alias("extra"))
+    mixed = rated.join(extra, F.col("id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+                       & (F.col("size") == F.col("_size")), "left")
     copies = F.when(F.col("size") > 0, F.floor("rate") + F.coalesce("extra", F.lit(0))).otherwise(0)
     return mixed.select(F.col("id").alias(key), F.col("source").alias(source), "size",
                         "source_size", "target", copies.cast("long").alias("copies"))

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from caselens.llm.common import stored
 from caselens.sources.tables import read_table
 
-#: Vectors aimed at in a leaf, and vectors or queries compared in one go.
-LEAF, BLOCK = 1000, 4096
+#: Vectors aimed at in a leaf, and vectors and queries compared in one go.
+LEAF, BLOCK, QUERIES = 1000, 4096, 4096
 
 
 def usable(vector: Column) -> Column:
@@ -118,21 +118,26 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, key: str = "vec_id",
 
     ``queries`` selects the query rows; each is compared with every row but
     those of its own key.  Null and zero vectors, those with null or non-finite
-    components, those of another length than most, and rows without a key take no
-    part.  Repeated
-    rows count once.  Ties go to the smaller key.
+    components and rows without a key take no part; vectors of different length
+    are not compared, and each length has a forest of its own.  Repeated rows
+    count once.  Ties go to the smaller key.
     """
     good = vectors.where(F.col(key).isNotNull() & usable(F.col(vector)) & F.exists(vector, lambda x: x != 0)).select(
         F.col(key).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"),
         F.coalesce(queries, F.lit(False)).alias("asked"))
-    sizes = good.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if sizes is None:
-        return good.sparkSession.createDataFrame(
-            [], f"query_id {dict(vectors.dtypes)[key]}, rank int, vec_id {dict(vectors.dtypes)[key]}, score double")
-    good = good.where(F.size("vector") == sizes["size"])
+    kind = dict(vectors.dtypes)[key]
+    found = good.sparkSession.createDataFrame([], f"query_id {kind}, vec_id {kind}, score double")
+    for row in good.groupBy(F.size("vector").alias("size")).count().orderBy("size").collect():
+        found = found.unionAll(_candidates(
+            good.where(F.size("vector") == row["size"]), row["count"], k, trees, recall, sample))
+    return top_ranks(found.dropDuplicates(["query_id", "vec_id"]), k)
+
+
+def _candidates(good: DataFrame, count: int, k: int, trees: int, recall: float, sample: int) -> DataFrame:
+    """The best rows of every leaf that a query visits, with their cosine."""
     fitted = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()
     # The sample bounds the depth, and with it what is sent to the tasks.
-    depth = max(0, min(ceil(log2(sizes["count"] / LEAF)), int(log2(len(fitted) / 8))))
+    depth = max(0, min(ceil(log2(count / LEAF)), int(log2(len(fitted) / 8))))
     forest = Forest(_unit(fitted["vector"]), trees, depth, recall, k)
     id_type = dict(good.dtypes)["vec_id"]
 
@@ -162,11 +167,18 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, key: str = "vec_id",
             yield rows[["vec_id", "vector"]].iloc[found[:, 0]].assign(
                 leaf=found[:, 1], block=found[:, 2])
 
-    asked = good.where("asked").select("vec_id", "vector").mapInPandas(
-        visit, f"vec_id {id_type}, vector array<double>, leaf int, block int")
-    blocks = F.create_map(*[F.lit(x) for leaf, n in counts.items() for x in (leaf, ceil(n / BLOCK))])
-    dealt = indexed.withColumn("block", F.pmod(
-        F.xxhash64("vec_id"), F.element_at(blocks, F.col("leaf"))).cast("int"))
+    asked = stored(good.where("asked").select("vec_id", "vector").mapInPandas(
+        visit, f"vec_id {id_type}, vector array<double>, leaf int, block int"), "neighbours")
+    visits = {r.leaf: r["count"] for r in asked.where("block = 0").groupBy("leaf").count().collect()}
+    # The queries of a leaf are dealt as well; its rows go to each part of them.
+    per_leaf = lambda sizes, most: F.create_map(*[F.lit(x) for leaf in counts for x in (
+        leaf, max(1, ceil(sizes.get(leaf, 0) / most)))])
+    part = lambda seed, sizes, most: F.pmod(
+        F.xxhash64("vec_id", F.lit(seed)), F.element_at(per_leaf(sizes, most), F.col("leaf"))).cast("int")
+    asked = asked.withColumn("part", part(1, visits, QUERIES))
+    dealt = indexed.withColumns({
+        "block": part(0, counts, BLOCK),
+        "part": F.explode(F.sequence(F.lit(0), F.element_at(per_leaf(visits, QUERIES), F.col("leaf")) - 1))})
 
     def rank(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -186,9 +198,9 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, key: str = "vec_id",
                 out += [(query, ids[near][i], score[i]) for i in best]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
-    found = (asked.groupBy("leaf", "block").cogroup(dealt.groupBy("leaf", "block"))
-             .applyInPandas(rank, f"query_id {id_type}, vec_id {id_type}, score double"))
-    return top_ranks(found.dropDuplicates(["query_id", "vec_id"]), k)
+    cell = ["leaf", "block", "part"]
+    return asked.groupBy(*cell).cogroup(dealt.groupBy(*cell)).applyInPandas(
+        rank, f"query_id {id_type}, vec_id {id_type}, score double")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselens.llm.common import match_spans, span_digest, stored
+from caselens.llm.common import FOLD, bounds, count_below, let, match_spans, span_digest, stored, touches
 from caselens.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -80,36 +80,35 @@ def _features(s: Column) -> Column:
 
 
 def with_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``_base`` (spans of the fixed formats, by kind and start) and
-    ``_more`` (candidates of the generators that touch none of them, and
+    """Add ``_personal_base`` (spans of the fixed formats, by kind and start) and
+    ``_personal_more`` (candidates of the generators that touch none of them, and
     those that do, flagged ``known``).  A null text has no spans."""
     digit = F.col(text).rlike("[0-9]")
     mail = F.col(text).contains("@")
     found = docs.withColumns({
-        "_email": match_spans(text, EMAIL, mail),
-        "_ip": match_spans(text, IP, F.col(text).rlike(r"[0-9]\.[0-9]++\.[0-9]")),
-        "_card": match_spans(text, CARD, F.col(text).rlike(CARD)),
-        "_phone": match_spans(text, PHONE, F.col(text).rlike(r"\+[0-9]")),
-        "_mails": match_spans(text, MAIL_LIKE, F.col(text).rlike(r"@|\(at\)|\[at\]")),
-        "_numbers": match_spans(text, NUMBER_LIKE, digit & F.col(text).rlike(NUMBER_LIKE)),
+        "_personal_email": match_spans(text, EMAIL, mail),
+        "_personal_ip": match_spans(text, IP, F.col(text).rlike(r"[0-9]\.[0-9]++\.[0-9]")),
+        "_personal_card": match_spans(text, CARD, F.col(text).rlike(CARD)),
+        "_personal_phone": match_spans(text, PHONE, F.col(text).rlike(r"\+[0-9]")),
+        "_personal_mails": match_spans(text, MAIL_LIKE, F.col(text).rlike(r"@|\(at\)|\[at\]")),
+        "_personal_numbers": match_spans(text, NUMBER_LIKE, digit & F.col(text).rlike(NUMBER_LIKE)),
     })
-    found = found.withColumn("_base", F.concat(
-        _as_kind(F.col("_email"), "email"),
-        _as_kind(F.filter("_ip", lambda s: s["value"].rlike(
+    found = found.withColumn("_personal_base", F.concat(
+        _as_kind(F.col("_personal_email"), "email"),
+        _as_kind(F.filter("_personal_ip", lambda s: s["value"].rlike(
             rf"^{BYTE}\.{BYTE}\.{BYTE}\.{BYTE}$")), "ip"),
-        _as_kind(F.filter("_card", lambda s: F.length(_digits(s["value"])).between(13, 19)
+        _as_kind(F.filter("_personal_card", lambda s: F.length(_digits(s["value"])).between(13, 19)
                           & F.call_function("luhn_check", _digits(s["value"]))), "card"),
-        _as_kind(F.filter("_phone", lambda s: F.length(_digits(s["value"])).between(9, 15)),
+        _as_kind(F.filter("_personal_phone", lambda s: F.length(_digits(s["value"])).between(9, 15)),
                  "phone")))
-    more = F.transform(F.concat("_mails", "_numbers"), lambda s: F.struct(
+    more = let(bounds(F.col("_personal_base")), lambda base: F.transform(F.concat("_personal_mails", "_personal_numbers"), lambda s: F.struct(
         F.when(s["value"].rlike(r"@|\(at\)|\[at\]"), "email")
          .when(s["value"].rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"), "ip")
          .when(F.length(_digits(s["value"])) >= 13, "card").otherwise("phone").alias("kind"),
         s["start"].alias("start"), s["stop"].alias("stop"), _features(s).alias("features"),
-        F.exists("_base", lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"]))
-         .alias("known")))
-    return found.withColumn("_more", more).drop(
-        "_email", "_ip", "_card", "_phone", "_mails", "_numbers")
+        touches(base, s["start"], s["stop"]).alias("known"))))
+    return found.withColumn("_personal_more", more).drop(
+        "_personal_email", "_personal_ip", "_personal_card", "_personal_phone", "_personal_mails", "_personal_numbers")
 
 
 def accepted_features(candidates: DataFrame, key: str, precision: float = 0.9,
@@ -122,7 +121,7 @@ def accepted_features(candidates: DataFrame, key: str, precision: float = 0.9,
     is nothing to learn and no vector is accepted.
     """
     rows = candidates.select(
-        (F.xxhash64(key) % 2 == 0).alias("train"), F.explode("_more").alias("c"))
+        (F.xxhash64(key) % 2 == 0).alias("train"), F.explode("_personal_more").alias("c"))
     table = rows.groupBy(F.col("c.features").alias("features")).agg(*[
         F.count_if((F.col("train") == F.lit(half)) & (F.col("c.known") == F.lit(known)))
          .cast("double").alias(f"{'train' if half else 'held'}_{'yes' if known else 'no'}")
@@ -157,25 +156,21 @@ def accepted_features(candidates: DataFrame, key: str, precision: float = 0.9,
     return [r.features for r in ranked if r.score >= max(threshold, 0.5)]
 
 
-def with_spans(found: DataFrame, accepted: list[int]) -> DataFrame:
-    """Turn the candidates of ``with_candidates`` into ``base_spans`` and
-    ``spans``: the fixed formats plus accepted candidates, by kind and start.
-    Of overlapping accepted candidates the generators' first one stays."""
+def all_spans(accepted: list[int]) -> Column:
+    """The fixed formats plus accepted candidates of ``with_candidates``, by
+    kind and start.  A candidate that begins inside another one is left out."""
     order = F.array(*[F.lit(k) for k in KINDS])
     # The type is written out, since Spark can't derive it from an empty list.
     wanted = F.lit(accepted).cast("array<int>") if accepted else F.expr("cast(array() as array<int>)")
-    added = F.filter("_more", lambda c: ~c["known"] & F.array_contains(wanted, c["features"]))
-    plain = F.transform(added, lambda c: F.struct(
-        c["kind"].alias("kind"), c["start"].alias("start"), c["stop"].alias("stop")))
-    alone = F.filter(plain, lambda c: ~F.exists(plain, lambda o: (o["start"] < c["start"])
-                                                & (c["start"] < o["stop"])))
-    ordered = F.transform(F.array_sort(F.transform(
-        F.array_distinct(F.concat("_base", alone)), lambda s: F.struct(
-            F.array_position(order, s["kind"]).alias("rank"), s["start"].alias("start"),
-            s["stop"].alias("stop"), s["kind"].alias("kind")))),
-        lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"),
-                           s["stop"].alias("stop")))
-    return found.withColumns({"base_spans": F.col("_base"), "spans": ordered}).drop("_base", "_more")
+    added = F.transform(F.filter("_personal_more", lambda c: ~c["known"] & F.array_contains(wanted, c["features"])),
+                        lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["stop"].alias("stop")))
+    alone = let(added, lambda spans: let(bounds(spans), lambda bound: F.filter(
+        spans, lambda c: ~touches(bound, c["start"], c["start"]))))
+    ordered = F.array_sort(F.transform(F.concat("_personal_base", alone), lambda s: F.struct(
+        F.array_position(order, s["kind"]).alias("rank"), s["start"].alias("start"),
+        s["stop"].alias("stop"), s["kind"].alias("kind"))))
+    once = let(ordered, lambda spans: F.filter(spans, lambda s, i: (i == 0) | (F.get(spans, i - 1) != s)))
+    return F.transform(once, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop")))
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -186,40 +181,59 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """
     narrow = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     found = stored(with_candidates(narrow, "_text").drop("_text"), "personal-data")
-    return (with_spans(found, accepted_features(found, "_key"))
-            .withColumnRenamed("_key", key))
+    return found.select(F.col("_key").alias(key), F.col("_personal_base").alias("base_spans"),
+                        all_spans(accepted_features(found, "_key")).alias("spans"))
 
 
-def redact(text: str, spans: Column) -> Column:
+def _merged(spans: Column) -> Column:
+    """Overlapping spans as one, under the kind of the first; in order."""
+    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
+
+    def merge(ordered: Column, bound: Column) -> Column:
+        first = F.filter(ordered, lambda s, i: ((i == 0) | (F.get(ordered, i - 1)["start"] < s["start"]))
+                         & ~touches(bound, s["start"], s["start"]))
+        # A group ends with the last stop ahead of the next group.
+        return let(first, lambda groups: F.transform(groups, lambda s, i: F.struct(
+            s["start"].alias("start"), F.get(bound["stops"], F.when(
+                i + 1 < F.size(groups), count_below(bound["stops"], F.get(groups, i + 1)["start"], equal=True))
+                .otherwise(F.size(bound["stops"])) - 1).alias("stop"), s["kind"].alias("kind"))))
+
+    return let(by_start, lambda ordered: let(bounds(ordered), lambda bound: merge(ordered, bound)))
+
+
+def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in square brackets.
 
-    Overlapping spans are replaced together, under the kind of the first.
+    Overlapping spans are replaced together, under the kind of the first.  A
+    place in a text is found by counting from its start, so the text is first
+    cut into longer pieces of several spans each.
     """
-    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(
-        s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
-    merged = F.aggregate(
-        by_start, F.expr("cast(array() as array<struct<start:int,stop:int,kind:string>>)"),
-        lambda a, s: F.when((F.size(a) > 0) & (F.element_at(a, -1)["stop"] > s["start"]),
-                            F.concat(F.slice(a, 1, F.size(a) - 1), F.array(F.struct(
-                                F.element_at(a, -1)["start"].alias("start"),
-                                F.greatest(F.element_at(a, -1)["stop"], s["stop"]).alias("stop"),
-                                F.element_at(a, -1)["kind"].alias("kind")))))
-        .otherwise(F.array_append(a, s)))
-    cuts = F.zip_with(
-        F.concat(F.array(F.lit(0)), F.transform(merged, lambda s: s["stop"])),
-        merged, lambda begin, s: F.concat(
-            F.substring(F.col(text), begin + 1, F.coalesce(s["start"], F.length(text)) - begin),
-            F.coalesce(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")), F.lit(""))))
-    return F.when(F.size(spans) > 0, F.array_join(cuts, "")).otherwise(F.col(text))
+    def cut(cuts: Column) -> Column:
+        end = lambda i: F.when(i > 0, F.get(cuts, i - 1)["stop"]).otherwise(0)
+
+        def block(b: Column) -> Column:
+            first = b * FOLD
+            begin, stop = end(first), end(F.least(first + FOLD, F.size(cuts)))
+            return let(F.substring(text, begin + 1, stop - begin), lambda piece: F.array_join(F.transform(
+                F.slice(cuts, first + 1, FOLD), lambda s, i: F.concat(
+                    F.substring(piece, end(first + i) - begin + 1, s["start"] - end(first + i)),
+                    F.lit("["), F.upper(s["kind"]), F.lit("]"))), ""))
+
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(cuts) - 1) / FOLD).cast("int")), block)
+        return F.concat(F.array_join(blocks, ""), F.substring(text, end(F.size(cuts)) + 1, F.length(text)))
+
+    return F.when(F.size(spans) > 0, let(_merged(spans), cut)).otherwise(text)
 
 
 def redact_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with personal data replaced in ``text``; other columns, the
-    number of rows and null texts stay as they are."""
-    columns = docs.columns
+    number of rows and null texts stay as they are.  Names that begin with
+    ``_personal`` are reserved."""
     found = stored(with_candidates(docs, text), "personal-data")
-    return (with_spans(found, accepted_features(found, key))
-            .withColumn(text, redact(text, F.col("spans"))).select(*columns))
+    spans = all_spans(accepted_features(found, key))
+    return (found.withColumn("_personal_spans", spans)
+            .withColumn(text, redact(F.col(text), F.col("_personal_spans"))).select(*[f"`{c}`" for c in docs.columns]))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

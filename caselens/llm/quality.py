@@ -93,13 +93,18 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     about their host.  Repeated rows count as often as they occur.  Documents
     that nothing speaks against are kept.
     """
+    return _judged(docs, labels, key, text, host, path, sample).drop("host", "path", "print")
+
+
+def _judged(docs: DataFrame, labels: DataFrame, key: str, text: str, host: str, path: str, sample: int) -> DataFrame:
+    """``score_quality`` with ``host``, ``path`` and a hash of the text, which tell rows of one key apart."""
     body = F.col(text)
     found = stored(docs.select(
-        F.col(key).alias("key"), F.col(host).alias("host"), F.col(path).alias("path"),
+        F.col(key).alias("key"), F.col(host).alias("host"), F.col(path).alias("path"), F.xxhash64(text).alias("print"),
         (word_count(body) == 0).alias("blank"),
         *[c.alias(n) for n, c in features(body).items()]), "quality")
     logit = fit_evidence(found, labels, sample)
-    judged = found.select("key", "host", "path", "blank", F.when(F.col("blank"), 0.0).otherwise(
+    judged = found.select("key", "host", "path", "print", "blank", F.when(F.col("blank"), 0.0).otherwise(
         1 / (1 + F.exp(-logit))).alias("evidence"))
     # Blank texts have evidence 0, so they don't enter the sums.
     paths = stored(judged.groupBy("host", "path").agg(
@@ -122,7 +127,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     quality = F.when(F.col("blank"), 0.0).otherwise(1 / (1 + F.exp(-combined)))
     return (judged.join(posteriors, F.col("host").eqNullSafe(F.col("_host"))
                         & F.col("path").eqNullSafe(F.col("_path")))
-            .select(F.col("key").alias(key), "evidence", "host_quality", "path_quality",
+            .select(F.col("key").alias(key), "host", "path", "print", "evidence", "host_quality", "path_quality",
                     quality.alias("quality"), (F.round(quality, 9) >= 0.5).alias("keep")))
 
 
@@ -131,11 +136,16 @@ def document_labels(spark: SparkSession, folder: str) -> DataFrame:
         F.col("doc_id").alias("key"), F.col("quality").alias("good"))
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that the classifier keeps, columns unchanged."""
-    kept = (score_quality(docs, labels, key).where("keep")
-            .select(F.col(key).alias("_key")).distinct())
-    return docs.join(kept, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+def keep_good_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+                        host: str = "source", path: str = "lang", sample: int = 20_000) -> DataFrame:
+    """The rows of ``docs`` that the classifier keeps, columns unchanged.  Rows
+    of one key are judged by their own texts."""
+    kept = (_judged(docs, labels, key, text, host, path, sample).where("keep").select(
+        F.col(key).alias("_key"), F.col("host").alias("_host"), F.col("path").alias("_path"),
+        F.col("print").alias("_print")).distinct())
+    same = (F.col(key).eqNullSafe(F.col("_key")) & F.col(host).eqNullSafe(F.col("_host"))
+            & F.col(path).eqNullSafe(F.col("_path")) & (F.xxhash64(text) == F.col("_print")))
+    return docs.join(kept, same, "left_semi")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caselens.llm.common import match_spans, span_digest, stored
+from caselens.llm.common import bounds, let, match_spans, span_digest, stored, touches
 from caselens.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex")
@@ -132,8 +132,8 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text",
             "_values": match_spans("_text", CREDENTIAL, body.rlike(CREDENTIAL))})
         .withColumn("_base", F.array_sort(F.concat(
             named(F.col("_assign"), 1), named(F.col("_access"), 2), named(F.col("_hex"), 3))))
-        .withColumn("_values", F.filter("_values", lambda s: ~F.exists(
-            "_base", lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"]))))
+        .withColumn("_values", let(bounds(F.col("_base")), lambda base: F.filter(
+            "_values", lambda s: ~touches(base, s["start"], s["stop"]))))
         .select(key, "_base", "_values",
                 F.transform("_values", lambda s: F.regexp_extract(s["value"], CREDENTIAL_VALUE, 1))
                 .alias("_texts")))
