@@ -37,6 +37,8 @@ SLOTS = BANDS * ROWS
 FAMILY = 0.65
 #: Documents of a bucket or family that are compared in one go.
 BLOCK = 1024
+#: Shingles of the corpus for each group of cells that a task gets.
+TASK = 2_000_000
 
 SKETCH = ("key long, text_hash long, n_shingles long, set_a long, set_b long, "
           "bands array<long>, signature binary")
@@ -241,7 +243,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who_a"),
         F.bit_xor(F.xxhash64("id", F.lit(1))).alias("who_b"))
     buckets = buckets.where("n > 1").groupBy("n", "who_a", "who_b").agg(F.min("band").alias("band"))
-    tasks = 4 * shuffle_partitions(spark)
+    shingled = sketches.agg(F.sum("n_shingles")).first()[0] or 0
+    tasks = max(4 * shuffle_partitions(spark), shingled // TASK)
     task = F.pmod(F.xxhash64("cell"), F.lit(tasks))
     close = (in_cells(members.join(buckets, "band"), "band")
              .join(classes.select("id", "signature").hint("merge"), "id")
