@@ -36,6 +36,8 @@ from caselens.sources.tables import read_table
 BLANK = "▁"
 #: Distinct words that a worker remembers; frequent ones come early.
 REMEMBERED = 200_000
+#: Pairs of pieces of which a worker remembers whether they fit together.
+REMEMBERED_PAIRS = 500_000
 #: Documents that a worker holds at once, with their ids.
 BATCH = 500
 #: Columns that take the place of the text.
@@ -81,7 +83,8 @@ class Encoder(dict):
         self.byte_ids = vocabulary.byte_ids
         self.scores = {piece: score for piece, score, _ in vocabulary.pieces}
         self.names = dict.fromkeys(range(len(vocabulary.data)), "")
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.edges: tuple[dict, dict] = {}, {}
+        self.pairs: dict[int, bool] = {}
         self.automaton = ahocorasick.Automaton()
         for piece, score, i in vocabulary.pieces:
             self.automaton.add_word(piece, (len(piece), score, i))
@@ -92,11 +95,14 @@ class Encoder(dict):
         known = " " + "".join(re.escape(p) for p in pieces if len(p) == 1 and p != BLANK)
         self.odd = re.compile(f"([^{known}])")
 
-    def joined(self, text: str) -> list[str]:
-        """Join characters pair by pair: always the two neighbours that form
-        the piece of the highest score, the first of equal ones."""
+    def joined(self, text: str, fewest: int = 1) -> list[str]:
+        """Join characters pair by pair, until ``fewest`` parts are left or none
+        fit: always the two neighbours that form the piece of the highest score,
+        the first of equal ones."""
         parts = list(text)
         while True:
+            if len(parts) <= fewest:
+                return parts
             pairs = [self.scores.get(a + b) for a, b in zip(parts, parts[1:])]
             best = max((score for score in pairs if score is not None), default=None)
             if best is None:
@@ -104,27 +110,59 @@ class Encoder(dict):
             k = pairs.index(best)
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
 
-    def may_follow(self, first: int, second: int) -> bool:
-        """Whether the two pieces can stand side by side."""
-        known = self.neighbours.get((first, second))
+    def edge(self, piece: str, right: bool) -> list[tuple[str, float]]:
+        """What stands at an end of a piece while its characters are joined:
+        one character first, the whole piece last, each with the score at which
+        it is joined on."""
+        known = self.edges[right].get(piece)
         if known is None:
-            pair = [self.names[first], self.names[second]]
-            known = self.joined("".join(pair)) == pair
-            if len(self.neighbours) < REMEMBERED:
-                self.neighbours[first, second] = known
+            found = [piece]
+            while len(found[-1]) > 1:
+                # The last two parts before the piece was whole.
+                parts = self.joined(found[-1], 2)
+                found.append(parts[-1] if right else parts[0])
+            found.reverse()
+            known = self.edges[right][piece] = list(zip(
+                found, [self.scores[p] for p in found[1:]] + [float("-inf")]))
         return known
 
+    def may_follow(self, first: str, second: str) -> bool:
+        """Whether the two pieces stay two when their characters are joined
+        anew: nothing at their seam is joined across it before both are whole."""
+        left, right, scores = self.edge(first, True), self.edge(second, False), self.scores
+        i = j = 0
+        while True:
+            (a, a_next), (b, b_next) = left[i], right[j]
+            across = scores.get(a + b)
+            if across is not None and across > a_next and across >= b_next:
+                return False
+            if a_next == b_next == float("-inf"):
+                return True
+            if a_next >= b_next:
+                i += 1
+            else:
+                j += 1
+
     def search(self, text: str) -> list[int]:
         """The ids of the segmentation of ``text`` with the highest total
         score among those whose pieces may follow each other.  Every character
         of it is a piece."""
-        n = len(text)
+        n, names, pairs = len(text), self.names, self.pairs
         best, last = [0.0] + [float("-inf")] * n, [0] * (n + 1)
         for stop, (length, score, i) in self.automaton.iter(text):
             stop += 1
             start = stop - length
             total = best[start] + score
-            if total > best[stop] and (not start or self.may_follow(last[start], i)):
+            if total > best[stop]:
+                if start:
+                    pair = last[start] << 32 | i
+                    fits = pairs.get(pair)
+                    if fits is None:
+                        fits = self.may_follow(names[last[start]], names[i])
+                        if len(pairs) < REMEMBERED_PAIRS:
+                            pairs[pair] = fits
+                    if not fits:
+                        continue
                 best[stop], last[stop] = total, i
         ids = []
         while n:
