@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -34,8 +34,9 @@ from pyspark.sql import types as T
 from caselens.sources.tables import read_table
 
 BLANK = "▁"
-#: Distinct words that a worker remembers; frequent ones come early.
-REMEMBERED = 200_000
+#: Distinct words that a worker remembers, and the longest of them; frequent ones come early.
+REMEMBERED = 500_000
+LONGEST = 40
 #: Pairs of pieces of which a worker remembers whether they fit together.
 REMEMBERED_PAIRS = 500_000
 #: Documents that a worker holds at once, with their ids.
@@ -74,12 +75,26 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(tuple(pieces), tuple(data), tuple(byte_ids))
 
 
-class Encoder(dict):
-    """Encodes texts one by one; as a dictionary, it holds the ids of words
-    met so far."""
+class Memory(dict):
+    """Ids of the strings met so far, as bytes of 32-bit integers."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, find: Callable[[str], bytes]):
         super().__init__()
+        self.find = find
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self.find(text)
+        if len(self) < REMEMBERED and len(text) <= LONGEST:
+            self[text] = ids
+        return ids
+
+
+class Encoder:
+    """Encodes texts one by one.  ``words`` remembers whole words, ``parts`` the
+    stretches of them that are searched on their own."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.words, self.parts = Memory(self.word), Memory(self.search)
         self.byte_ids = vocabulary.byte_ids
         self.scores = {piece: score for piece, score, _ in vocabulary.pieces}
         self.names = dict.fromkeys(range(len(vocabulary.data)), "")
@@ -143,13 +158,13 @@ class Encoder(dict):
             else:
                 j += 1
 
-    def search(self, text: str) -> list[int]:
+    def search(self, text: str) -> bytes:
         """The ids of the segmentation of ``text`` with the highest total
         score among those whose pieces may follow each other.  Every character
         of it is a piece."""
         n, names, pairs = len(text), self.names, self.pairs
         best, last = [0.0] + [float("-inf")] * n, [0] * (n + 1)
-        for stop, (length, score, i) in self.automaton.iter(text):
+        for stop, (length, score, i) in self.automaton.iter(text.replace(" ", BLANK)):
             stop += 1
             start = stop - length
             total = best[start] + score
@@ -164,36 +179,39 @@ class Encoder(dict):
                     if not fits:
                         continue
                 best[stop], last[stop] = total, i
-        ids = []
+        ids = array("i")
         while n:
             ids.append(last[n])
-            n -= len(self.names[last[n]])
-        return ids[::-1]
-
-    def __missing__(self, word: str) -> array:
-        if word[-2:] not in self.inside and len(word) > 1 and not self.odd.search(word[-1]):
-            # No piece holds the last two characters, such as a letter and a
-            # full stop: cut between them, and remember only the word before.
-            return self[word[:-1]] + array("i", self.search(word[-1]))
-        # Characters without a piece, and a BLANK of the text's own, become bytes.
-        ids = array("i")
-        for k, part in enumerate(self.odd.split(word)):
-            ids.extend([self.byte_ids[b] for b in part.encode()] if k % 2 else
-                       self.search((part if k else " " + part).replace(" ", BLANK)))
-        if len(self) < REMEMBERED:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
+            n -= len(names[last[n]])
+        ids.reverse()
+        return ids.tobytes()
+
+    def word(self, word: str) -> bytes:
+        """The ids of a word with a blank ahead of it.  Characters without a
+        piece, and a BLANK of the text's own, become bytes.  The rest is cut
+        where no piece holds both neighbours, such as a letter and a full stop."""
+        found, inside = [], self.inside
+        for k, run in enumerate(self.odd.split(" " + word)):
+            if k % 2:
+                found.append(array("i", [self.byte_ids[b] for b in run.encode()]).tobytes())
+            elif run:
+                start = 0
+                for stop in range(1, len(run)):
+                    if run[stop - 1:stop + 1] not in inside:
+                        found.append(self.parts[run[start:stop]])
+                        start = stop
+                found.append(self.parts[run[start:]])
+        return b"".join(found)
+
+    def encode(self, text: str) -> bytes:
         """The ids of a text.  A blank is put ahead of it, as the vocabulary
         expects; an empty text has no ids."""
-        ids = array("i")
-        if text:
-            # The first blank ahead of a word goes without saying, others are part of it.
-            alone = "  " not in text and text[0] != " " and text[-1] != " "
-            for word in text.split(" ") if alone else re.findall("(?s) ( *[^ ]*)", " " + text):
-                ids.extend(self[word])
-        return np.frombuffer(ids, dtype=np.int32)
+        if not text:
+            return b""
+        # The first blank ahead of a word goes without saying, others are part of it.
+        alone = "  " not in text and text[0] != " " and text[-1] != " "
+        words = text.split(" ") if alone else re.findall("(?s) ( *[^ ]*)", " " + text)
+        return b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
@@ -237,7 +255,8 @@ def encode_documents(docs: DataFrame, model: str, text: str = "text") -> DataFra
             for start in range(0, batch.num_rows, BATCH):
                 part = batch.slice(start, BATCH)
                 texts = part.column(len(names)).to_pylist()
-                ids = [None if t is None else encoder(vocabulary).encode(t) for t in texts]
+                found = [None if t is None else encoder(vocabulary).encode(t) for t in texts]
+                ids = [None if i is None else np.frombuffer(i, dtype=np.int32) for i in found]
                 exact = [None if t is None else decode(i, vocabulary) == t for t, i in zip(texts, ids)]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], pa.array([0 if i is None else len(i) for i in ids], pa.int32()),
