@@ -250,12 +250,14 @@ def encode_documents(docs: DataFrame, model: str, text: str = "text") -> DataFra
     rows = docs.select(*[F.col(f"`{name}`").alias(new) for name, new in names.items()], F.col(text).alias("n_tokens"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Looked up once a task: comparing vocabularies takes milliseconds.
+        coder = encoder(vocabulary)
         for batch in batches:
             # Texts are long and have many ids, so few are held at once.
             for start in range(0, batch.num_rows, BATCH):
                 part = batch.slice(start, BATCH)
                 texts = part.column(len(names)).to_pylist()
-                found = [None if t is None else encoder(vocabulary).encode(t) for t in texts]
+                found = [None if t is None else coder.encode(t) for t in texts]
                 ids = [None if i is None else np.frombuffer(i, dtype=np.int32) for i in found]
                 exact = [None if t is None else decode(i, vocabulary) == t for t, i in zip(texts, ids)]
                 yield pa.RecordBatch.from_arrays(
