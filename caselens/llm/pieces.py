@@ -94,7 +94,7 @@ class Encoder:
     stretches of them that are searched on their own."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.words, self.parts = Memory(self.word), Memory(self.search)
+        self.words, self.parts = Memory(self.word), Memory(lambda part: self.search(part).tobytes())
         self.byte_ids = vocabulary.byte_ids
         self.scores = {piece: score for piece, score, _ in vocabulary.pieces}
         self.names = dict.fromkeys(range(len(vocabulary.data)), "")
@@ -158,7 +158,7 @@ class Encoder:
             else:
                 j += 1
 
-    def search(self, text: str) -> bytes:
+    def search(self, text: str) -> array:
         """The ids of the segmentation of ``text`` with the highest total
         score among those whose pieces may follow each other.  Every character
         of it is a piece."""
@@ -184,7 +184,7 @@ class Encoder:
             ids.append(last[n])
             n -= len(names[last[n]])
         ids.reverse()
-        return ids.tobytes()
+        return ids
 
     def word(self, word: str) -> bytes:
         """The ids of a word with a blank ahead of it.  Characters without a
@@ -203,15 +203,15 @@ class Encoder:
                 found.append(self.parts[run[start:]])
         return b"".join(found)
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, text: str) -> np.ndarray:
         """The ids of a text.  A blank is put ahead of it, as the vocabulary
         expects; an empty text has no ids."""
         if not text:
-            return b""
+            return np.array([], dtype=np.int32)
         # The first blank ahead of a word goes without saying, others are part of it.
         alone = "  " not in text and text[0] != " " and text[-1] != " "
         words = text.split(" ") if alone else re.findall("(?s) ( *[^ ]*)", " " + text)
-        return b"".join(map(self.words.__getitem__, words))
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype=np.int32)
 
 
 @lru_cache(maxsize=1)
@@ -257,8 +257,7 @@ def encode_documents(docs: DataFrame, model: str, text: str = "text") -> DataFra
             for start in range(0, batch.num_rows, BATCH):
                 part = batch.slice(start, BATCH)
                 texts = part.column(len(names)).to_pylist()
-                found = [None if t is None else coder.encode(t) for t in texts]
-                ids = [None if i is None else np.frombuffer(i, dtype=np.int32) for i in found]
+                ids = [None if t is None else coder.encode(t) for t in texts]
                 exact = [None if t is None else decode(i, vocabulary) == t for t, i in zip(texts, ids)]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], pa.array([0 if i is None else len(i) for i in ids], pa.int32()),
