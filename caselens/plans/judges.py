@@ -76,7 +76,7 @@ SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY p DESC,
 def corpus_recommendation(spark: SparkSession, folder: str, k: int = TOP) -> DataFrame:
     """Write the top ``k`` attorneys per admitted request, with judge weights
     and track records both counted from decisions; return the table read back."""
-    rec = Recommender(spark, folder, admitted_only=True)
+    rec = Recommender(spark, folder, admitted_only=True, store=True)
     ranked = J.rank_by_decisions(rec.candidates, _federal(rec), rec.roster,
                                  attorney_track_record(spark, folder), k)
     return stored(ranked, "corpus_recommendations")

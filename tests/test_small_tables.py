@@ -7,8 +7,10 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from caselens.operators import judges as J
 from caselens.plans import corpus, judges, recommend
 from caselens.sources import schemas
 from caselens.sources.intake import take_in, unreadable_files
@@ -116,6 +118,19 @@ def test_judges_in_decisions(spark, folder):
                     (2, 1, "x"): 2.0, (2, 2, "y"): 2.0}
 
 
+def test_ranking_is_dealt_by_pairs_of_set_and_attorney(spark):
+    # Judge "A" is in all 40 sets of candidates and knows all 50 attorneys.
+    weighed = spark.createDataFrame([(i, j, w) for i in range(40) for j, w in (("A", 2), (f"B{i}", 1))],
+                                    "set_id long, judge string, weight long")
+    record = spark.createDataFrame([("A", f"x{a}", a + 1) for a in range(50)] + [("B7", "x3", 200)],
+                                   "judge string, attorney string, decisions long")
+    dealt = J.with_record(weighed, record, 100)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40 * 50 + 1 and max(sizes) < 400
+    sums = {r[:2]: r[2] for r in dealt.groupBy("set_id", "attorney").agg(F.sum("points")).collect()}
+    assert sums == {(i, f"x{a}"): 2 * (a + 1) + 200 * ((i, a) == (7, 3)) for i in range(40) for a in range(50)}
+
+
 def test_empirical_weights(spark, folder):
     got = {(r.request_id, r.attorney): r.score
            for r in recommend.empirical_weighted_ranking(spark, folder).collect()}
